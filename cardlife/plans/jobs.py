@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardlife.operators import engagement, features, risk, scope
+from cardlife.operators import approx, cohorts, engagement, features, merge, model, quality, reports, risk, scope, support
+from cardlife.operators import cards as card_ops
 from cardlife.plans.inputs import Inputs
+from cardlife.schemas import RAW_KEYS, TRANSACTION_SOURCE_COLUMNS
 from cardlife.session import new_work_dir
 from cardlife.sources.raw import RAW_TABLES
 from cardlife.sources.sinks import materialize, register_views
@@ -186,3 +188,307 @@ def engagement_label_transitions(spark: SparkSession, root: str) -> DataFrame:
     return engagement.engagement_label_transitions(
         engagement.monthly_engagement(inputs.companies, inputs.qualifying)
     )
+
+
+# ---------------------------------------------------------------- audits
+
+
+CLEAN_TABLES = {
+    "companies": ("companies_raw", "company_id"),
+    "cards": ("cards_raw", "card_id"),
+    "transactions": ("transactions_raw", "transaction_id"),
+    "tickets": ("support_tickets_raw", "ticket_id"),
+}
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def key_profile(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return _union([quality.key_profile(inputs.raw(t), RAW_KEYS[t], t) for t in RAW_TABLES])
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(Inputs(spark, root).raw("transactions_raw"), "transaction_id")
+
+
+def duplicate_key_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_key_rows(Inputs(spark, root).raw("transactions_raw"), "transaction_id")
+
+
+def surplus_copies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.surplus_copies(Inputs(spark, root).raw("transactions_raw"), TRANSACTION_SOURCE_COLUMNS)
+
+
+def blank_counts(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return _union([quality.blank_counts(inputs.raw(t), t) for t in RAW_TABLES])
+
+
+def blank_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.blank_rows(Inputs(spark, root).raw("transactions_raw"), "amount")
+
+
+def lowest_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.lowest_values(Inputs(spark, root).raw("transactions_raw"), "amount", "transaction_id", 10)
+
+
+def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.value_counts(Inputs(spark, root).raw("transactions_raw"), "transaction_type")
+
+
+def distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.distinct_values(Inputs(spark, root).raw("transactions_raw"), "status")
+
+
+def unparseable_dates(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return quality.unparseable_dates(inputs.raw("cards_raw"), "activation_date", "card_id", "cards_raw").unionByName(
+        quality.unparseable_dates(inputs.raw("support_tickets_raw"), "resolved_date", "ticket_id", "support_tickets_raw")
+    )
+
+
+def _clean(inputs: Inputs, name: str) -> DataFrame:
+    return {
+        "companies": inputs.companies,
+        "cards": inputs.cards,
+        "transactions": inputs.transactions,
+        "tickets": inputs.tickets,
+    }[name]
+
+
+def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return _union(
+        [quality.primary_key_violations(_clean(inputs, n), key, n) for n, (_, key) in CLEAN_TABLES.items()]
+    )
+
+
+def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    c, k, t, s = inputs.companies, inputs.cards, inputs.transactions, inputs.tickets
+    return _union(
+        [
+            quality.foreign_key_violations(k, "card_id", "company_id", c, "company_id", "cards"),
+            quality.foreign_key_violations(t, "transaction_id", "card_id", k, "card_id", "transactions"),
+            quality.foreign_key_violations(t, "transaction_id", "company_id", c, "company_id", "transactions"),
+            quality.foreign_key_violations(s, "ticket_id", "company_id", c, "company_id", "tickets"),
+        ]
+    )
+
+
+def reconcile_clean(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return _union(
+        [
+            quality.reconcile(inputs.raw(raw), _clean(inputs, n), key, n)
+            for n, (raw, key) in CLEAN_TABLES.items()
+        ]
+    )
+
+
+# ---------------------------------------------------------------- support
+
+
+def tickets_through_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    return _store(spark, support.tickets_through(Inputs(spark, root).tickets), "support_tickets_report")
+
+
+def recent_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return support.recent_tickets(Inputs(spark, root).tickets)
+
+
+def recent_tickets_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return support.recent_tickets_by_type(Inputs(spark, root).tickets)
+
+
+def monthly_support(spark: SparkSession, root: str) -> DataFrame:
+    return support.monthly_support(support.tickets_through(Inputs(spark, root).tickets))
+
+
+def support_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    return support.support_by_agent(support.tickets_through(Inputs(spark, root).tickets))
+
+
+def ticket_load_by_churn_flag(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return support.ticket_load_by_churn_flag(inputs.churn_features, support.tickets_through(inputs.tickets))
+
+
+def tickets_before_churn(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return support.tickets_before_churn(inputs.lifecycle_features, inputs.tickets)
+
+
+# ---------------------------------------------------------------- cohorts
+
+
+def first_days_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.first_days_transactions(Inputs(spark, root).qualifying)
+
+
+def cohort_lifetime_averages(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return cohorts.cohort_lifetime_averages(inputs.daily, inputs.churn_features)
+
+
+def cohort_early_averages(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return cohorts.cohort_early_averages(cohorts.first_days_transactions(inputs.qualifying), inputs.churn_features)
+
+
+def cohort_describe(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.cohort_describe(Inputs(spark, root).churn_features)
+
+
+def cohort_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.cohort_box_stats(Inputs(spark, root).churn_features)
+
+
+def early_engagement_gap(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.early_engagement_gap(Inputs(spark, root).churn_features)
+
+
+def category_spend_mix(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return cohorts.category_spend_mix(inputs.qualifying, inputs.churn_features)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def monthly_business_health(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_business_health(Inputs(spark, root).qualifying)
+
+
+def currency_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return reports.currency_exposure(Inputs(spark, root).qualifying)
+
+
+def activation_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.activation_cohort_retention(Inputs(spark, root).daily)
+
+
+def monthly_churn_history(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return reports.monthly_churn_history(inputs.companies, inputs.daily, inputs.as_of)
+
+
+def retention_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    return reports.retention_survival_curve(Inputs(spark, root).lifecycle_features)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_arrival_report(Inputs(spark, root).raw("transactions_raw"))
+
+
+def onboarding_activation_lag(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return reports.onboarding_activation_lag(features.company_activation(inputs.companies, inputs.daily_all))
+
+
+def decline_rates(spark: SparkSession, root: str) -> DataFrame:
+    return reports.decline_rates(Inputs(spark, root).trimmed)
+
+
+def risk_summary(spark: SparkSession, root: str) -> DataFrame:
+    feats = Inputs(spark, root).lifecycle_features
+    return reports.risk_summary(risk.early_risk(feats, risk.retained_benchmark(feats)))
+
+
+def company_360(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    feats = inputs.lifecycle_features
+    return reports.company_360(
+        feats,
+        support.tickets_through(inputs.tickets),
+        engagement.monthly_engagement(inputs.companies, inputs.qualifying),
+        risk.early_risk(feats, risk.retained_benchmark(feats)),
+    )
+
+
+def account_manager_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    feats = inputs.lifecycle_features
+    return reports.account_manager_portfolio(
+        inputs.companies, feats, risk.early_risk(feats, risk.retained_benchmark(feats))
+    )
+
+
+def card_activation_funnel(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return card_ops.card_activation_funnel(inputs.cards, inputs.qualifying)
+
+
+def dormant_cards(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    return card_ops.dormant_cards(inputs.cards, inputs.qualifying, inputs.as_of)
+
+
+# ---------------------------------------------------------------- approximate and sampled
+
+
+def approx_monthly_active_companies(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_active_companies(Inputs(spark, root).qualifying)
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_amount_quantiles(Inputs(spark, root).qualifying)
+
+
+def approx_cohort_describe(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_cohort_describe(Inputs(spark, root).churn_features)
+
+
+def approx_top_merchants(spark: SparkSession, root: str) -> DataFrame:
+    return approx.top_merchants(Inputs(spark, root).qualifying)
+
+
+def sample_transactions_by_company(spark: SparkSession, root: str) -> DataFrame:
+    return approx.stratified_sample(Inputs(spark, root).qualifying, "company_id")
+
+
+# ---------------------------------------------------------------- upserts
+
+
+def latest_transaction_state(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all raw rows into an empty state table keyed by transaction id and store it."""
+    state = merge.merge_latest_state(None, Inputs(spark, root).raw("transactions_raw"))
+    stored = _store(spark, state, "transaction_state")
+    return merge.convert_state(stored)
+
+
+# ---------------------------------------------------------------- model
+
+
+def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    path = f"{new_work_dir(spark, 'churn_model')}/model"
+    return model.churn_model_training(inputs.feature_base, path)
+
+
+def churn_score_new_accounts(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    path = f"{new_work_dir(spark, 'churn_model')}/model"
+    model.fit_churn_model(inputs.feature_base, path)
+    return model.churn_score_new_accounts(inputs.feature_base, path)
+
+
+def company_segments(spark: SparkSession, root: str) -> DataFrame:
+    inputs = Inputs(spark, root)
+    feats = inputs.lifecycle_features
+    base = feats.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
+        F.max("activation_60d_txns").alias("activation_60d_txns"),
+        F.max("activation_60d_volume").alias("activation_60d_volume"),
+        F.max("days_since_last_txn").alias("days_since_last_txn"),
+    )
+    tickets = support.company_ticket_totals(support.tickets_through(inputs.tickets)).select(
+        "company_id", F.col("_tickets").alias("tickets")
+    )
+    profile = base.join(tickets, "company_id", "left").withColumn("tickets", F.coalesce("tickets", F.lit(0)))
+    return model.company_segments(profile)
