@@ -492,3 +492,13 @@ def company_segments(spark: SparkSession, root: str) -> DataFrame:
     )
     profile = base.join(tickets, "company_id", "left").withColumn("tickets", F.coalesce("tickets", F.lit(0)))
     return model.company_segments(profile)
+
+
+# ---------------------------------------------------------------- end to end
+
+
+def churn_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Raw tables to early-risk labels, every intermediate table written under a new folder."""
+    from cardlife.plans.refresh import churn_refresh as refresh
+
+    return refresh(spark, root, new_work_dir(spark, "refresh"))
