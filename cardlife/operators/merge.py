@@ -22,12 +22,14 @@ def latest_state(rows: DataFrame) -> DataFrame:
     """One row per non-null transaction id: the latest loaded version.
 
     Ties on ``ingested_at`` go to the greatest status, then the greatest
-    amount text (nulls lowest).  ``max_by`` over a struct key is a partial
+    amount text, then the greatest of the remaining columns in table order
+    (nulls lowest), so the choice never depends on arrival order.  ``max_by`` over a struct key is a partial
     aggregate, so an id loaded many times is reduced before the shuffle.  The
     result does not depend on batch boundaries or order: merging the stored
     state with any batch gives the state of all rows seen.
     """
-    key = F.struct("ingested_at", "status", "amount")
+    rest = [c for c in STATE_COLUMNS if c not in ("transaction_id", "ingested_at", "status", "amount")]
+    key = F.struct("ingested_at", "status", "amount", *rest)
     picked = (
         rows.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
