@@ -25,7 +25,8 @@ def approx_monthly_active_companies(qt: DataFrame) -> DataFrame:
 
     Large months keep the sketch estimate (relative standard deviation 1%);
     small months, whose distinct pairs are few by definition, are recounted
-    exactly so their figure carries no sketch error.
+    exactly so their figure carries no sketch error.  Repeated rows change
+    no distinct count, so ``qt`` need not be de-duplicated.
     """
     month = month_start("transaction_date").alias("period_date")
     est = qt.groupBy(month).agg(F.approx_count_distinct("company_id", DISTINCT_RSD).alias("_est"))

@@ -12,7 +12,10 @@ DORMANT_DAYS = 30
 
 
 def used_cards(qt: DataFrame) -> DataFrame:
-    """Distinct card ids with a qualifying transaction and the latest such date."""
+    """Distinct card ids with a qualifying transaction and the latest such date.
+
+    Repeated transaction rows change neither, so ``qt`` need not be de-duplicated.
+    """
     return qt.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.max("transaction_date").alias("last_txn_date"))
 
 

@@ -32,7 +32,7 @@ def monthly_activity(qt: DataFrame) -> DataFrame:
 
 
 def activated_cards(qt: DataFrame) -> DataFrame:
-    """Per company: distinct cards ever used in a qualifying transaction."""
+    """Per company: distinct cards ever used in a qualifying transaction (repeated rows do not matter)."""
     return qt.groupBy("company_id").agg(F.count_distinct("card_id").alias("activated_cards"))
 
 

@@ -184,9 +184,13 @@ def company_profile(companies: DataFrame) -> DataFrame:
     return companies.select("company_id", "company_name", "company_size", "kyb_approval_date")
 
 
-def company_activation(companies: DataFrame, daily: DataFrame) -> DataFrame:
-    """Company profile plus the first qualifying date (null if it never activated)."""
-    first = daily.groupBy("company_id").agg(F.min("transaction_date").alias("first_txn_date"))
+def company_activation(companies: DataFrame, days: DataFrame) -> DataFrame:
+    """Company profile plus the first qualifying date (null if it never activated).
+
+    ``days`` is any table of qualifying ``(company_id, transaction_date)``;
+    repeated rows do not matter.
+    """
+    first = days.groupBy("company_id").agg(F.min("transaction_date").alias("first_txn_date"))
     return company_profile(companies).join(first, "company_id", "left")
 
 
@@ -232,10 +236,13 @@ def churn_distribution(features: DataFrame) -> DataFrame:
     return features.groupBy("churn_flag").agg(F.count(F.lit(1)).alias("companies"))
 
 
-def active_company_count(qt_daily: DataFrame, as_of: dt.date | None, days: int = INACTIVE_DAYS) -> DataFrame:
-    """Distinct non-null companies with a qualifying date strictly after ``as_of - days``."""
+def active_company_count(active: DataFrame, as_of: dt.date | None, days: int = INACTIVE_DAYS) -> DataFrame:
+    """Distinct non-null companies with a qualifying date strictly after ``as_of - days``.
+
+    ``active`` holds qualifying ``(company_id, transaction_date)`` rows; repeats do not matter.
+    """
     if as_of is None:
-        recent = qt_daily.where(F.lit(False))
+        recent = active.where(F.lit(False))
     else:
-        recent = qt_daily.where(F.col("transaction_date") > F.date_sub(F.lit(as_of), days))
+        recent = active.where(F.col("transaction_date") > F.date_sub(F.lit(as_of), days))
     return recent.agg(F.count_distinct("company_id").alias("active_companies"))

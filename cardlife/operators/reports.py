@@ -52,9 +52,12 @@ def currency_exposure(qt: DataFrame) -> DataFrame:
     )
 
 
-def activation_cohort_retention(daily: DataFrame) -> DataFrame:
-    """Share of each first-month cohort with qualifying spend ``months_since`` months later."""
-    active = daily.where(F.col("company_id").isNotNull()).select(
+def activation_cohort_retention(days: DataFrame) -> DataFrame:
+    """Share of each first-month cohort with qualifying spend ``months_since`` months later.
+
+    ``days`` holds qualifying ``(company_id, transaction_date)``; repeats do not matter.
+    """
+    active = days.where(F.col("company_id").isNotNull()).select(
         "company_id", month_start("transaction_date").alias("period")
     ).distinct()
     cohort = active.groupBy("company_id").agg(F.min("period").alias("cohort_month"))
@@ -82,7 +85,7 @@ def _month_end_spine(daily: DataFrame, as_of: dt.date | None) -> DataFrame:
     ).select(F.last_day("_m").alias("month_end"))
 
 
-def monthly_churn_history(companies: DataFrame, daily: DataFrame, as_of: dt.date | None) -> DataFrame:
+def monthly_churn_history(companies: DataFrame, days: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Churn flag counts recomputed at every month end up to the as-of month.
 
     At month end ``e`` a company row counts once its KYB date or first
@@ -90,8 +93,10 @@ def monthly_churn_history(companies: DataFrame, daily: DataFrame, as_of: dt.date
     ``[e - 30, e]``, ``churned`` if activated earlier but not since, and
     ``not_activated`` before its first spend.  Per-row starts become running
     totals over month ends; spend windows touch at most two month ends per
-    active day.
+    active day.  ``days`` holds qualifying ``(company_id, transaction_date)``
+    (repeats do not matter).
     """
+    daily = days.select("company_id", "transaction_date").distinct()
     spine = _month_end_spine(daily, as_of)
     rows = companies.select("company_id", "kyb_approval_date")
     first = daily.groupBy("company_id").agg(F.min("transaction_date").alias("_first"))

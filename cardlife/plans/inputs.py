@@ -10,6 +10,11 @@ Filters that depend on single source rows (the date bound, the qualifying
 rule) are applied to the raw rows *before* exact de-duplication.  Removing
 copies and a row-level filter commute, so the result is the same, but the
 date bound reaches the Parquet scan and only qualifying rows are shuffled.
+
+Exact copies cannot change a minimum, a maximum or a distinct count, so
+jobs that need only those (first and last dates, active days, used cards,
+active companies) read ``active_days`` / ``qualifying_copies``, which skip
+the de-duplication shuffle entirely.
 """
 
 from __future__ import annotations
@@ -91,6 +96,30 @@ class Inputs:
         """Qualifying rows of all clean transactions with a date (no month dropped)."""
         return self._clean_where(F.col("transaction_date").isNotNull() & self._raw_qualifies())
 
+    def _copies_where(self, cond) -> DataFrame:
+        raw = self.raw("transactions_raw").where(cond)
+        return raw.select("transaction_id", "card_id", "company_id", "transaction_date")
+
+    @cached_property
+    def qualifying_copies(self) -> DataFrame:
+        """Ids, cards, companies and dates of trimmed qualifying rows, copies not removed."""
+        return self._copies_where(scope.before_date("transaction_date", self.trim_month) & self._raw_qualifies())
+
+    @cached_property
+    def qualifying_all_copies(self) -> DataFrame:
+        """As ``qualifying_copies`` over all dated rows (no month dropped)."""
+        return self._copies_where(F.col("transaction_date").isNotNull() & self._raw_qualifies())
+
+    @cached_property
+    def active_days(self) -> DataFrame:
+        """Distinct ``(company_id, transaction_date)`` with trimmed qualifying spend."""
+        return self.qualifying_copies.select("company_id", "transaction_date").distinct()
+
+    @cached_property
+    def active_days_all(self) -> DataFrame:
+        """Distinct ``(company_id, transaction_date)`` with qualifying spend, no month dropped."""
+        return self.qualifying_all_copies.select("company_id", "transaction_date").distinct()
+
     @cached_property
     def daily(self) -> DataFrame:
         return scope.company_daily_activity(self.qualifying)

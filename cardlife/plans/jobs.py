@@ -101,7 +101,7 @@ def full_history_features(spark: SparkSession, root: str) -> DataFrame:
 
 def company_activation(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return features.company_activation(inputs.companies, inputs.daily_all)
+    return features.company_activation(inputs.companies, inputs.active_days_all)
 
 
 def kyb_window_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,7 @@ def rank_by_activation(spark: SparkSession, root: str) -> DataFrame:
 
 def active_company_count(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return features.active_company_count(inputs.daily_all, inputs.latest_date)
+    return features.active_company_count(inputs.active_days_all, inputs.latest_date)
 
 
 # ---------------------------------------------------------------- early risk
@@ -153,7 +153,7 @@ def monthly_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activated_cards(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.activated_cards(Inputs(spark, root).qualifying)
+    return engagement.activated_cards(Inputs(spark, root).qualifying_copies)
 
 
 def card_utilization(spark: SparkSession, root: str) -> DataFrame:
@@ -371,12 +371,12 @@ def currency_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activation_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return reports.activation_cohort_retention(Inputs(spark, root).daily)
+    return reports.activation_cohort_retention(Inputs(spark, root).active_days)
 
 
 def monthly_churn_history(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return reports.monthly_churn_history(inputs.companies, inputs.daily, inputs.as_of)
+    return reports.monthly_churn_history(inputs.companies, inputs.active_days, inputs.as_of)
 
 
 def retention_survival_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -389,7 +389,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def onboarding_activation_lag(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return reports.onboarding_activation_lag(features.company_activation(inputs.companies, inputs.daily_all))
+    return reports.onboarding_activation_lag(features.company_activation(inputs.companies, inputs.active_days_all))
 
 
 def decline_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -422,19 +422,19 @@ def account_manager_portfolio(spark: SparkSession, root: str) -> DataFrame:
 
 def card_activation_funnel(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return card_ops.card_activation_funnel(inputs.cards, inputs.qualifying)
+    return card_ops.card_activation_funnel(inputs.cards, inputs.qualifying_copies)
 
 
 def dormant_cards(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return card_ops.dormant_cards(inputs.cards, inputs.qualifying, inputs.as_of)
+    return card_ops.dormant_cards(inputs.cards, inputs.qualifying_copies, inputs.as_of)
 
 
 # ---------------------------------------------------------------- approximate and sampled
 
 
 def approx_monthly_active_companies(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_monthly_active_companies(Inputs(spark, root).qualifying)
+    return approx.approx_monthly_active_companies(Inputs(spark, root).qualifying_copies)
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
