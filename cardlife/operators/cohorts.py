@@ -31,7 +31,8 @@ def cohort_members(features: DataFrame, flags=ACTIVE_FLAGS) -> DataFrame:
 
 def cohort_transactions(qt: DataFrame, features: DataFrame, flag: str) -> DataFrame:
     """Qualifying transactions of the companies with ``flag``."""
-    return qt.join(cohort_members(features, (flag,)).select("company_id"), "company_id", "left_semi")
+    members = cohort_members(features, (flag,)).select("company_id")
+    return qt.join(members, "company_id", "left_semi").select(*qt.columns)
 
 
 def cohort_lifetime_averages(daily: DataFrame, features: DataFrame) -> DataFrame:

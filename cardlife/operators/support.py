@@ -59,11 +59,14 @@ def _ticket_measures():
     ]
 
 
-def monthly_support(report: DataFrame) -> DataFrame:
-    """Per creation month: tickets, with and without resolution, mean days and satisfaction."""
-    by_month = report.groupBy(month_start("created_date").alias("period_date")).agg(*_ticket_measures())
+def monthly_support(report: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per creation month (and optionally per ``by`` columns such as priority or agent):
+    tickets, with and without resolution, mean days to resolution and mean satisfaction."""
+    by = list(by or [])
+    by_month = report.groupBy(month_start("created_date").alias("period_date"), *by).agg(*_ticket_measures())
     return by_month.select(
         "period_date",
+        *by,
         "tickets",
         "with_resolution",
         (F.col("tickets") - F.col("with_resolution")).alias("without_resolution"),

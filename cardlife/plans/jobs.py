@@ -104,6 +104,12 @@ def company_activation(spark: SparkSession, root: str) -> DataFrame:
     return features.company_activation(inputs.companies, inputs.active_days_all)
 
 
+def kyb_window_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every company row with its qualifying transactions in the 30 days from KYB approval, 0 if none."""
+    inputs = Inputs(spark, root)
+    return inputs.feature_base_all.select("company_id", "company_name", "kyb_approval_date", "kyb_30d_txns")
+
+
 def kyb_window_ranking(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return features.kyb_window_ranking(inputs.companies, inputs.daily_all)
@@ -311,6 +317,11 @@ def monthly_support(spark: SparkSession, root: str) -> DataFrame:
     return support.monthly_support(support.tickets_through(Inputs(spark, root).tickets))
 
 
+def monthly_support_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly support figures split by ticket priority."""
+    return support.monthly_support(support.tickets_through(Inputs(spark, root).tickets), by=["priority"])
+
+
 def support_by_agent(spark: SparkSession, root: str) -> DataFrame:
     return support.support_by_agent(support.tickets_through(Inputs(spark, root).tickets))
 
@@ -332,6 +343,12 @@ def first_days_transactions(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.first_days_transactions(Inputs(spark, root).qualifying)
 
 
+def churned_cohort_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying transactions of the companies flagged churned, for drill-down."""
+    inputs = Inputs(spark, root)
+    return cohorts.cohort_transactions(inputs.qualifying, inputs.churn_features, "churned")
+
+
 def cohort_lifetime_averages(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return cohorts.cohort_lifetime_averages(inputs.daily, inputs.churn_features)
