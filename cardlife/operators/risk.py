@@ -7,10 +7,11 @@ company's lifecycle bucket, against a table of at most four rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
+from cardlife.functions.ranks import cumulative_counts
 from cardlife.functions.rounding import round_ratio_whole
 from cardlife.operators.features import BUCKETS, HORIZONS
 
@@ -84,9 +85,9 @@ def peer_percentile_rank(features: DataFrame) -> DataFrame:
     """Share of mature retained peers each early-stage row matches or beats at its own horizon.
 
     Only distinct values are ranked: peers are reduced to ``(horizon, value,
-    count)`` and the young companies to distinct ``(horizon, own)``; a running
-    count over those short lists gives the share, which is then joined back
-    by ``(horizon, own)``.
+    count)`` and the young companies to distinct ``(horizon, own)`` with
+    weight 0; the running peer count at each value gives the share, which is
+    joined back by ``(horizon, own)``.
     """
     peers = mature_retained(features)
     peer_values = peers.select(
@@ -111,20 +112,14 @@ def peer_percentile_rank(features: DataFrame) -> DataFrame:
     early = early.withColumn("own_txns", own_expr.cast(LongType()))
     own_values = early.select("horizon_days", F.col("own_txns").alias("value")).distinct()
 
-    # peers sort before own values at equal value so the running count includes ties
-    stacked = peer_counts.select("horizon_days", "value", "_k", F.lit(0).alias("_side")).unionByName(
-        own_values.select("horizon_days", "value", F.lit(0).cast(LongType()).alias("_k"), F.lit(1).alias("_side"))
-    )
-    by_horizon = Window.partitionBy("horizon_days")
-    running = by_horizon.orderBy("value", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    shares = (
-        stacked.withColumns({"_le": F.sum("_k").over(running), "_total": F.sum("_k").over(by_horizon)})
-        .where(F.col("_side") == 1)
-        .select(
-            "horizon_days",
-            F.col("value").alias("own_txns"),
-            F.when(F.col("_total") > 0, F.col("_le").cast(DoubleType()) / F.col("_total")).alias("percentile"),
-        )
+    # a young company's own value counts no peer: at equal values peers come first
+    stacked = peer_counts.select("horizon_days", "value", "_k").unionByName(
+        own_values.select("horizon_days", "value", F.lit(0).cast(LongType()).alias("_k"))
+    ).groupBy("horizon_days", "value").agg(F.sum("_k").alias("_k"))
+    shares = cumulative_counts(stacked, ["horizon_days"], "value", "_k").select(
+        "horizon_days",
+        F.col("value").alias("own_txns"),
+        F.when(F.col("_n") > 0, F.col("_upto").cast(DoubleType()) / F.col("_n")).alias("percentile"),
     )
     return early.join(shares, ["horizon_days", "own_txns"], "left").select(
         "company_id", "horizon_days", "own_txns", "percentile"
