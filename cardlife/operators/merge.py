@@ -1,8 +1,8 @@
 """Keeping stored transaction tables current as new raw rows land.
 
-``latest_state`` keeps the latest loaded version of each transaction id, and
-``new_clean_rows`` finds the rows of a batch that the stored clean table does
-not hold yet.  Both are idempotent: merging the same batch again adds nothing.
+``latest_state`` keeps the latest loaded version of each transaction id;
+``same_source_row`` matches batch rows with stored clean rows that keep the
+raw text of their converted columns.  Merging the same batch again adds nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlife.functions.columns import blank_to_null, parse_decimal
+from cardlife.functions.columns import parse_decimal
 from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS
 
 STATE_COLUMNS = [*TRANSACTION_SOURCE_COLUMNS, "ingested_at"]
@@ -23,10 +23,10 @@ def latest_state(rows: DataFrame) -> DataFrame:
 
     Ties on ``ingested_at`` go to the greatest status, then the greatest
     amount text, then the greatest of the remaining columns in table order
-    (nulls lowest), so the choice never depends on arrival order.  ``max_by`` over a struct key is a partial
-    aggregate, so an id loaded many times is reduced before the shuffle.  The
-    result does not depend on batch boundaries or order: merging the stored
-    state with any batch gives the state of all rows seen.
+    (nulls lowest), so the choice never depends on arrival order.  ``max_by``
+    over a struct key is a partial aggregate, so an id loaded many times is
+    reduced before the shuffle.  Merging the stored state with any batch
+    gives the state of all rows seen, whatever the batch boundaries.
     """
     rest = [c for c in STATE_COLUMNS if c not in ("transaction_id", "ingested_at", "status", "amount")]
     key = F.struct("ingested_at", "status", "amount", *rest)
@@ -40,7 +40,9 @@ def latest_state(rows: DataFrame) -> DataFrame:
 
 def merge_latest_state(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The state after applying ``batch`` (raw rows) to ``stored`` (raw-typed state)."""
-    rows = batch.select(*STATE_COLUMNS) if stored is None else stored.select(*STATE_COLUMNS).unionByName(batch.select(*STATE_COLUMNS))
+    rows = batch.select(*STATE_COLUMNS)
+    if stored is not None:
+        rows = stored.select(*STATE_COLUMNS).unionByName(rows)
     return latest_state(rows)
 
 
@@ -54,27 +56,12 @@ def convert_state(state: DataFrame) -> DataFrame:
 RAW_TEXT = {"amount": "amount_text", "merchant_name": "merchant_text"}
 
 
-def with_source_text(raw_rows: DataFrame) -> DataFrame:
-    """Clean columns plus the raw text of converted columns, one row per distinct source row."""
-    distinct = raw_rows.select(*TRANSACTION_SOURCE_COLUMNS).dropDuplicates()
-    return distinct.select(
-        *[F.col(c) for c in TRANSACTION_SOURCE_COLUMNS],
-        *[F.col(c).alias(t) for c, t in RAW_TEXT.items()],
-    ).withColumns({"amount": parse_decimal("amount", 15, 2), "merchant_name": blank_to_null("merchant_name")})
-
-
-def source_key(prefix: str) -> list[str]:
+def source_key() -> list[str]:
+    """Columns that identify a source row in a clean table that keeps the raw text."""
     return [c for c in TRANSACTION_SOURCE_COLUMNS if c not in RAW_TEXT] + list(RAW_TEXT.values())
 
 
-def _same_source(left: str, right: str) -> Column:
-    conds = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in source_key("")]
+def same_source_row(left: str, right: str) -> Column:
+    """Null-safe equality of two aliased tables on every source column."""
+    conds = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in source_key()]
     return reduce(lambda a, b: a & b, conds)
-
-
-def new_clean_rows(stored: DataFrame | None, batch_raw: DataFrame) -> DataFrame:
-    """Rows of ``batch_raw`` (cleaned, with source text) not yet held by ``stored``."""
-    cleaned = with_source_text(batch_raw)
-    if stored is None:
-        return cleaned
-    return cleaned.alias("b").join(stored.alias("s"), _same_source("b", "s"), "left_anti")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cardlife.functions.columns import blank_to_null, parse_decimal
-from cardlife.operators.merge import RAW_TEXT, new_clean_rows
+from cardlife.operators.merge import RAW_TEXT, same_source_row
 from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS
 
 BATCH_COLUMN = "_batch"
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
@@ -60,9 +60,7 @@ def append_new_transactions(spark: SparkSession, table: str, batch_raw: DataFram
     if stored is None:
         new = cleaned
     else:
-        from cardlife.operators.merge import _same_source
-
-        new = cleaned.alias("b").join(stored.alias("s"), _same_source("b", "s"), "left_anti")
+        new = cleaned.alias("b").join(stored.alias("s"), same_source_row("b", "s"), "left_anti")
     write_batch(new, table, batch_id)
     return read_partitioned(spark, table).where(F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
 
@@ -77,5 +75,3 @@ def merge_clean_batch(spark: SparkSession, table: str, batch_raw: DataFrame, bat
     append_new_transactions(spark, table, batch_raw, batch_id)
     return clean_view(spark.read.parquet(table))
 
-
-__all__ = ["append_new_transactions", "merge_clean_batch", "clean_view", "new_clean_rows"]

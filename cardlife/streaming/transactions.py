@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType
+from pyspark.sql.types import DateType, DecimalType, LongType
 
 from cardlife.functions.columns import month_start
 from cardlife.operators.scope import qualifies
 from cardlife.schemas import TRANSACTIONS_RAW
-from cardlife.streaming.store import BATCH_COLUMN, append_new_transactions, clean_view, read_partitioned, write_batch
+from cardlife.streaming.store import append_new_transactions, clean_view, write_batch
 
 # A month's figures close at 00:00 on this day of the following month (load time).
 CLOSE_DAY = 3
