@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cardlife.functions.columns import parse_decimal
 from cardlife.operators import cleaning, features, scope
+from cardlife.session import checkpoint_root
 from cardlife.sources.raw import read_raw_table
 
 
@@ -137,6 +138,26 @@ class Inputs:
     def feature_base_all(self) -> DataFrame:
         return features.feature_base(self.companies, self.daily_all, self.latest_date)
 
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """``feature_base`` written once to the checkpoint folder.
+
+        For jobs that read the features in several branches (a benchmark
+        and the rows it scores, statistics and quantiles): one row per
+        company is stored, instead of every branch re-reading and
+        re-shuffling the transactions.
+        """
+        checkpoint_root(self.spark)
+        return self.feature_base.checkpoint(eager=True)
+
+    @cached_property
+    def stored_lifecycle_features(self) -> DataFrame:
+        return self.stored_features.select(*features.LIFECYCLE_COLUMNS)
+
+    @cached_property
+    def stored_churn_features(self) -> DataFrame:
+        return self.stored_features.select(*features.CHURN_COLUMNS)
+
     @cached_property
     def lifecycle_features(self) -> DataFrame:
         return self.feature_base.select(*features.LIFECYCLE_COLUMNS)

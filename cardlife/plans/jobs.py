@@ -141,14 +141,14 @@ def retained_benchmark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def early_risk(spark: SparkSession, root: str) -> DataFrame:
-    feats = Inputs(spark, root).lifecycle_features
+    feats = Inputs(spark, root).stored_lifecycle_features
     df = risk.early_risk(feats, risk.retained_benchmark(feats))
     register_views(spark, {"early_engagement_companies": df})
     return df
 
 
 def peer_percentile_rank(spark: SparkSession, root: str) -> DataFrame:
-    return risk.peer_percentile_rank(Inputs(spark, root).lifecycle_features)
+    return risk.peer_percentile_rank(Inputs(spark, root).stored_lifecycle_features)
 
 
 # ---------------------------------------------------------------- engagement
@@ -360,11 +360,11 @@ def cohort_early_averages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_describe(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_describe(Inputs(spark, root).churn_features)
+    return cohorts.cohort_describe(Inputs(spark, root).stored_churn_features)
 
 
 def cohort_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_box_stats(Inputs(spark, root).churn_features)
+    return cohorts.cohort_box_stats(Inputs(spark, root).stored_churn_features)
 
 
 def early_engagement_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -414,13 +414,13 @@ def decline_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_summary(spark: SparkSession, root: str) -> DataFrame:
-    feats = Inputs(spark, root).lifecycle_features
+    feats = Inputs(spark, root).stored_lifecycle_features
     return reports.risk_summary(risk.early_risk(feats, risk.retained_benchmark(feats)))
 
 
 def company_360(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    feats = inputs.lifecycle_features
+    feats = inputs.stored_lifecycle_features
     return reports.company_360(
         feats,
         support.tickets_through(inputs.tickets),
@@ -431,7 +431,7 @@ def company_360(spark: SparkSession, root: str) -> DataFrame:
 
 def account_manager_portfolio(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    feats = inputs.lifecycle_features
+    feats = inputs.stored_lifecycle_features
     return reports.account_manager_portfolio(
         inputs.companies, feats, risk.early_risk(feats, risk.retained_benchmark(feats))
     )
@@ -459,7 +459,7 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_cohort_describe(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_cohort_describe(Inputs(spark, root).churn_features)
+    return approx.approx_cohort_describe(Inputs(spark, root).stored_churn_features)
 
 
 def approx_top_merchants(spark: SparkSession, root: str) -> DataFrame:
@@ -486,19 +486,19 @@ def latest_transaction_state(spark: SparkSession, root: str) -> DataFrame:
 def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     path = f"{new_work_dir(spark, 'churn_model')}/model"
-    return model.churn_model_training(inputs.feature_base, path)
+    return model.churn_model_training(inputs.stored_features, path)
 
 
 def churn_score_new_accounts(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     path = f"{new_work_dir(spark, 'churn_model')}/model"
-    model.fit_churn_model(inputs.feature_base, path)
-    return model.churn_score_new_accounts(inputs.feature_base, path)
+    model.fit_churn_model(inputs.stored_features, path)
+    return model.churn_score_new_accounts(inputs.stored_features, path)
 
 
 def company_segments(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    feats = inputs.lifecycle_features
+    feats = inputs.stored_lifecycle_features
     base = feats.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
         F.max("activation_60d_txns").alias("activation_60d_txns"),
         F.max("activation_60d_volume").alias("activation_60d_volume"),
