@@ -41,20 +41,47 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return materialize(df, f"{new_work_dir(spark, name)}/{name}")
 
 
+def _store_clean(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Write one clean table with its audit reports beside it; return the stored table.
+
+    Reports (computed from the stored table): key violations, references
+    without a parent, the raw-to-clean reconciliation and, for cards and
+    tickets, the date texts that do not parse.
+    """
+    raw_name, key = CLEAN_TABLES[name]
+    folder = new_work_dir(spark, f"clean_{name}")
+    stored = materialize(_clean(inputs, name), f"{folder}/{name}")
+    quality.primary_key_violations(stored, key, name).write.parquet(f"{folder}/primary_key_violations")
+    quality.reconcile(inputs.raw(raw_name), stored, key, name).write.parquet(f"{folder}/reconcile")
+    parents = {
+        "cards": [("company_id", inputs.companies, "company_id")],
+        "transactions": [("card_id", inputs.cards, "card_id"), ("company_id", inputs.companies, "company_id")],
+        "tickets": [("company_id", inputs.companies, "company_id")],
+    }.get(name, [])
+    if parents:
+        _union(
+            [quality.foreign_key_violations(stored, key, col, parent, pkey, name) for col, parent, pkey in parents]
+        ).write.parquet(f"{folder}/foreign_key_violations")
+    dates = {"cards": "activation_date", "tickets": "resolved_date"}.get(name)
+    if dates:
+        quality.unparseable_dates(inputs.raw(raw_name), dates, key, raw_name).write.parquet(f"{folder}/unparseable_dates")
+    return stored
+
+
 def clean_companies(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, Inputs(spark, root).companies, "companies")
+    return _store_clean(spark, Inputs(spark, root), "companies")
 
 
 def clean_cards(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, Inputs(spark, root).cards, "cards")
+    return _store_clean(spark, Inputs(spark, root), "cards")
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, Inputs(spark, root).transactions, "transactions")
+    return _store_clean(spark, Inputs(spark, root), "transactions")
 
 
 def clean_tickets(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, Inputs(spark, root).tickets, "tickets")
+    return _store_clean(spark, Inputs(spark, root), "tickets")
 
 
 # ---------------------------------------------------------------- scope
