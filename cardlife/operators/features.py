@@ -184,14 +184,18 @@ def company_profile(companies: DataFrame) -> DataFrame:
     return companies.select("company_id", "company_name", "company_size", "kyb_approval_date")
 
 
+def first_transaction(days: DataFrame) -> DataFrame:
+    """``first_txn_date`` for each company with qualifying spend (repeated rows do not matter)."""
+    return days.groupBy("company_id").agg(F.min("transaction_date").alias("first_txn_date"))
+
+
 def company_activation(companies: DataFrame, days: DataFrame) -> DataFrame:
     """Company profile plus the first qualifying date (null if it never activated).
 
     ``days`` is any table of qualifying ``(company_id, transaction_date)``;
     repeated rows do not matter.
     """
-    first = days.groupBy("company_id").agg(F.min("transaction_date").alias("first_txn_date"))
-    return company_profile(companies).join(first, "company_id", "left")
+    return company_profile(companies).join(first_transaction(days), "company_id", "left")
 
 
 def activation_counts_after_first_day(companies: DataFrame, daily: DataFrame) -> DataFrame:

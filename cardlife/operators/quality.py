@@ -122,24 +122,32 @@ def foreign_key_violations(
 
 
 def reconcile(raw: DataFrame, clean: DataFrame, key: str, table_name: str) -> DataFrame:
-    """Clean row count against raw distinct keys, key uniqueness and empty text left."""
-    raw_side = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_distinct(key).alias("raw_distinct_keys")
-    ).withColumn("table_name", F.lit(table_name))
+    """Clean row count against raw distinct keys, key uniqueness and empty text left.
+
+    The raw and clean figures are two one-row aggregates; they are stacked
+    and folded into one row rather than joined.
+    """
     text = string_columns(clean)
     empty = sum((F.count_if(F.col(c) == F.lit("")) for c in text), F.lit(0).cast(LongType()))
+    none = F.lit(None).cast(LongType())
+    raw_side = raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_distinct(key).alias("raw_distinct_keys"),
+        none.alias("clean_rows"),
+        none.alias("clean_distinct_keys"),
+        none.alias("empty_text_left"),
+    )
     clean_side = clean.agg(
+        none.alias("raw_rows"),
+        none.alias("raw_distinct_keys"),
         F.count(F.lit(1)).alias("clean_rows"),
         F.count_distinct(key).alias("clean_distinct_keys"),
-        empty.alias("empty_text_left"),
-    ).withColumn("table_name", F.lit(table_name))
-    both = raw_side.join(clean_side, "table_name")
+        empty.cast(LongType()).alias("empty_text_left"),
+    )
+    figures = ["raw_rows", "raw_distinct_keys", "clean_rows", "clean_distinct_keys", "empty_text_left"]
+    both = raw_side.unionByName(clean_side).agg(*[F.max(c).alias(c) for c in figures])
     return both.select(
-        "table_name",
-        "raw_rows",
-        "raw_distinct_keys",
-        "clean_rows",
-        "clean_distinct_keys",
-        F.col("empty_text_left").cast(LongType()),
+        F.lit(table_name).alias("table_name"),
+        *figures,
         (F.col("clean_rows") == F.col("raw_distinct_keys")).alias("counts_match"),
     )

@@ -51,6 +51,12 @@ def bucket_horizon(bucket_col: str = "life_cycle_bucket"):
     return expr.cast(IntegerType())
 
 
+def attach_benchmark(features: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Early-stage rows with the benchmark at the upper end of their lifecycle bucket (not prorated)."""
+    early = features.where(F.col("is_early_stage") == 1).withColumn("horizon_days", bucket_horizon())
+    return early.join(F.broadcast(benchmark_by_horizon(benchmark)), "horizon_days", "left")
+
+
 def early_risk(features: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Healthy, Medium Risk or High Risk for every early-stage row; first matching rule wins.
 
@@ -59,9 +65,7 @@ def early_risk(features: DataFrame, benchmark: DataFrame) -> DataFrame:
     Medium Risk otherwise.  Ratios compare as exact integers; a null
     benchmark fails every comparison that uses it.
     """
-    early = features.where(F.col("is_early_stage") == 1).withColumn("horizon_days", bucket_horizon())
-    bench = F.broadcast(benchmark_by_horizon(benchmark))
-    rows = early.join(bench, "horizon_days", "left")
+    rows = attach_benchmark(features, benchmark)
     t = F.col("activation_60d_txns")
     b = F.col("benchmark")
     idle = F.col("days_since_last_txn")
