@@ -1,4 +1,10 @@
-"""A clean transaction table that grows batch by batch without duplicates."""
+"""A clean transaction table that grows batch by batch without duplicates.
+
+The table is partitioned by batch id and by the month of the transaction
+date.  A new batch is compared only with the stored months it touches (a
+literal partition filter, so other months are never read), and it replaces
+only its own batch partitions, so replaying a batch is harmless.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cardlife.functions.columns import blank_to_null, parse_decimal
+from cardlife.functions.columns import blank_to_null, month_start, parse_decimal
 from cardlife.operators.merge import RAW_TEXT, same_source_row
 from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS
 
 BATCH_COLUMN = "_batch"
+MONTH_COLUMN = "_month"
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
@@ -21,13 +28,13 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the partition of ``batch_id`` under ``path`` with ``df``."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Replace the partitions of ``batch_id`` under ``path`` with ``df`` (also split by ``by``)."""
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(BATCH_COLUMN, *by)
         .parquet(path)
     )
 
@@ -55,14 +62,28 @@ def append_new_transactions(spark: SparkSession, table: str, batch_raw: DataFram
     rows = first_loads(batch_raw)
     cleaned = rows.select(
         *TRANSACTION_SOURCE_COLUMNS, *[F.col(c).alias(t) for c, t in RAW_TEXT.items()], "first_loaded"
-    ).withColumns({"amount": parse_decimal("amount", 15, 2), "merchant_name": blank_to_null("merchant_name")})
+    ).withColumns(
+        {
+            "amount": parse_decimal("amount", 15, 2),
+            "merchant_name": blank_to_null("merchant_name"),
+            MONTH_COLUMN: month_start("transaction_date"),
+        }
+    )
     stored = stored_before(spark, table, batch_id)
     if stored is None:
         new = cleaned
     else:
+        # one row per calendar month present in the batch
+        months = [r[0] for r in cleaned.select(MONTH_COLUMN).distinct().collect()]
+        month = F.col(MONTH_COLUMN).cast("date")
+        touched = month.isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | month.isNull()
+        stored = stored.where(touched)
         new = cleaned.alias("b").join(stored.alias("s"), same_source_row("b", "s"), "left_anti")
-    write_batch(new, table, batch_id)
-    return read_partitioned(spark, table).where(F.col(BATCH_COLUMN) == F.lit(batch_id)).drop(BATCH_COLUMN)
+    write_batch(new, table, batch_id, by=(MONTH_COLUMN,))
+    added = read_partitioned(spark, table).where(F.col(BATCH_COLUMN) == F.lit(batch_id))
+    return added.drop(BATCH_COLUMN, MONTH_COLUMN)
 
 
 def clean_view(table: DataFrame) -> DataFrame:
