@@ -123,21 +123,27 @@ def ticket_load_by_churn_flag(features: DataFrame, report: DataFrame) -> DataFra
 
 
 def tickets_before_churn(features: DataFrame, tickets: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Tickets raised in the ``days`` before each activated company's last qualifying date, by flag."""
+    """Tickets raised in the ``days`` before each activated company's last qualifying date, by flag.
+
+    Tickets are first counted per company and creation day (a partial
+    aggregate), so a company raising a large share of all tickets joins at
+    most one row per day.
+    """
     companies = (
         features.where(F.col("churn_flag").isin("churned", "unchurned"))
         .select("company_id", "churn_flag", "last_txn_date")
         .distinct()
     )
+    per_day = tickets.groupBy("company_id", "created_date").agg(F.count(F.lit(1)).alias("_k"))
     window = (F.col("t.created_date") >= F.date_sub(F.col("c.last_txn_date"), days)) & (
         F.col("t.created_date") <= F.col("c.last_txn_date")
     )
     matched = (
         companies.alias("c")
-        .join(tickets.select("company_id", "created_date").alias("t"), F.col("c.company_id") == F.col("t.company_id"))
+        .join(per_day.alias("t"), F.col("c.company_id") == F.col("t.company_id"))
         .where(window)
         .groupBy(F.col("c.company_id").alias("company_id"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("t._k").alias("_n"))
     )
     per_company = companies.join(matched, "company_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     out = per_company.groupBy("churn_flag").agg(
