@@ -3,7 +3,8 @@
 Values are first reduced to ``(group, value, count)`` by a partial aggregate,
 so the running count that locates each order statistic only walks distinct
 values, and that running count is itself split over value ranges
-(``cumulative_counts``), so no group is ordered in a single task.  The quantile of probability ``p`` over ``n`` values sits at
+(``cumulative_counts``), so no group is ordered in a single task.  The
+quantile of probability ``p`` over ``n`` values sits at
 zero-based rank ``h = (n - 1) p`` and interpolates between the values at
 ranks ``floor(h)`` and ``ceil(h)`` (values 1, 2, 3, 10 give 1.75, 2.5, 4.75).
 """

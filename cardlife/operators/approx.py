@@ -42,7 +42,9 @@ def approx_monthly_active_companies(qt: DataFrame) -> DataFrame:
     )
 
 
-def approx_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def approx_quantiles(
+    df: DataFrame, groups: list[str], value: str, probs: dict[str, float], accuracy: int = QUANTILE_ACCURACY
+) -> DataFrame:
     """Exact counts and approximate quantiles (values that occur in the group) per group."""
     names = list(probs)
     qs = F.percentile_approx(F.col(value), [probs[n] for n in names], accuracy)
@@ -102,22 +104,28 @@ def stratified_sample(
     threshold is ranked row by row; a large stratum is never sorted in one task.
     """
     cols = df.columns
-    u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit((1 << 53) - 1))).cast(DoubleType()) / F.lit(float(1 << 53))
+    # 53 bits of a seeded row hash, scaled to [0, 1)
+    bits = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit((1 << 53) - 1))
+    u = bits.cast(DoubleType()) / F.lit(float(1 << 53))
     keyed = df.withColumns({"_u": u, "_b": F.floor(u * SAMPLE_BUCKETS).cast(LongType())})
     sizes = keyed.groupBy(stratum, "_b").agg(F.count(F.lit(1)).alias("_c"))
     per_stratum = Window.partitionBy(stratum)
     running = per_stratum.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     n = F.sum("_c").over(per_stratum)
-    want = F.when(n <= minimum, n).otherwise(F.greatest(F.lit(minimum).cast(LongType()), F.round(n * F.lit(fraction)).cast(LongType())))
+    share = F.round(n * F.lit(fraction)).cast(LongType())
+    want = F.when(n <= minimum, n).otherwise(F.greatest(F.lit(minimum).cast(LongType()), share))
     buckets = sizes.withColumns({"_upto": F.sum("_c").over(running), "_want": want})
     # the first bucket whose running count reaches the wanted size
+    # the first bucket whose running count reaches the wanted size, and how many rows it gives
+    need = (F.col("_want") - F.col("_upto") + F.col("_c")).alias("_need")
     cut = (
         buckets.where(F.col("_upto") >= F.col("_want"))
         .groupBy(stratum)
-        .agg(F.min_by(F.struct("_b", (F.col("_want") - F.col("_upto") + F.col("_c")).alias("_need")), F.col("_b")).alias("_cut"))
+        .agg(F.min_by(F.struct("_b", need), F.col("_b")).alias("_cut"))
         .select(stratum, F.col("_cut._b").alias("_cut_b"), F.col("_cut._need").alias("_need"))
     )
-    rows = keyed.alias("r").join(cut.alias("k"), F.col(f"r.{stratum}").eqNullSafe(F.col(f"k.{stratum}"))).select("r.*", "k._cut_b", "k._need")
+    same = F.col(f"r.{stratum}").eqNullSafe(F.col(f"k.{stratum}"))
+    rows = keyed.alias("r").join(cut.alias("k"), same).select("r.*", "k._cut_b", "k._need")
     below = rows.where(F.col("_b") < F.col("_cut_b"))
     edge = rows.where(F.col("_b") == F.col("_cut_b"))
     in_bucket = Window.partitionBy(stratum, "_b").orderBy("_u", *cols)

@@ -16,7 +16,8 @@ def used_cards(qt: DataFrame) -> DataFrame:
 
     Repeated transaction rows change neither, so ``qt`` need not be de-duplicated.
     """
-    return qt.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(F.max("transaction_date").alias("last_txn_date"))
+    cards = qt.where(F.col("card_id").isNotNull())
+    return cards.groupBy("card_id").agg(F.max("transaction_date").alias("last_txn_date"))
 
 
 def card_activation_funnel(cards: DataFrame, qt: DataFrame) -> DataFrame:
@@ -37,6 +38,5 @@ def dormant_cards(cards: DataFrame, qt: DataFrame, as_of: dt.date | None, days:
     rows = active.join(used_cards(qt), "card_id", "left")
     today = F.lit(as_of).cast("date")
     dormant = rows.where(F.col("last_txn_date").isNull() | (F.col("last_txn_date") < F.date_sub(today, days)))
-    return dormant.select(
-        "card_id", "company_id", "last_txn_date", F.datediff(today, "last_txn_date").cast(IntegerType()).alias("days_idle")
-    )
+    idle = F.datediff(today, "last_txn_date").cast(IntegerType())
+    return dormant.select("card_id", "company_id", "last_txn_date", idle.alias("days_idle"))

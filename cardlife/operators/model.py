@@ -44,7 +44,8 @@ def fit_churn_model(features: DataFrame, path: str) -> PipelineModel:
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
-    model = Pipeline(stages=stages).fit(training_rows(features).withColumn("label", F.col("label").cast(DoubleType())))
+    rows = training_rows(features).withColumn("label", F.col("label").cast(DoubleType()))
+    model = Pipeline(stages=stages).fit(rows)
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
 
@@ -82,9 +83,8 @@ def company_segments(profile: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     from pyspark.ml.clustering import KMeans
 
     activated = profile.where(F.col("days_since_last_txn").isNotNull())
-    rows = activated.select(
-        "company_id", *[F.log1p(F.greatest(F.col(c).cast(DoubleType()), F.lit(0.0))).alias(f"_{c}") for c in SEGMENT_FEATURES]
-    )
+    damped = [F.log1p(F.greatest(F.col(c).cast(DoubleType()), F.lit(0.0))).alias(f"_{c}") for c in SEGMENT_FEATURES]
+    rows = activated.select("company_id", *damped)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=[f"_{c}" for c in SEGMENT_FEATURES], outputCol="_raw"),

@@ -109,10 +109,11 @@ def monthly_churn_history(companies: DataFrame, days: DataFrame, as_of: dt.date
     firsts = rows.where(F.col("_first").isNotNull()).groupBy(F.last_day("_first").alias("month_end")).agg(
         F.count(F.lit(1)).alias("_activated")
     )
+    zero = F.lit(0).cast(LongType())
     events = (
-        spine.select("month_end", F.lit(0).cast(LongType()).alias("_considered"), F.lit(0).cast(LongType()).alias("_activated"))
-        .unionByName(starts.select("month_end", "_considered", F.lit(0).cast(LongType()).alias("_activated")))
-        .unionByName(firsts.select("month_end", F.lit(0).cast(LongType()).alias("_considered"), "_activated"))
+        spine.select("month_end", zero.alias("_considered"), zero.alias("_activated"))
+        .unionByName(starts.select("month_end", "_considered", zero.alias("_activated")))
+        .unionByName(firsts.select("month_end", zero.alias("_considered"), "_activated"))
         .where(F.col("month_end").isNotNull())
         .groupBy("month_end")
         .agg(F.sum("_considered").alias("_considered"), F.sum("_activated").alias("_activated"))
@@ -140,14 +141,15 @@ def monthly_churn_history(companies: DataFrame, days: DataFrame, as_of: dt.date
         .agg(F.sum("_rows").alias("unchurned"))
     )
     counts = totals.join(unchurned, "month_end", "left").withColumn("unchurned", F.coalesce("unchurned", F.lit(0)))
+    by_flag = {
+        "unchurned": F.col("unchurned"),
+        "churned": F.col("activated") - F.col("unchurned"),
+        "not_activated": F.col("considered") - F.col("activated"),
+    }
     flags = counts.select(
         "month_end",
         F.explode(
-            F.array(
-                F.struct(F.lit("unchurned").alias("churn_flag"), F.col("unchurned").alias("companies")),
-                F.struct(F.lit("churned").alias("churn_flag"), (F.col("activated") - F.col("unchurned")).alias("companies")),
-                F.struct(F.lit("not_activated").alias("churn_flag"), (F.col("considered") - F.col("activated")).alias("companies")),
-            )
+            F.array(*[F.struct(F.lit(k).alias("churn_flag"), v.alias("companies")) for k, v in by_flag.items()])
         ).alias("f"),
     ).select("month_end", "f.churn_flag", F.col("f.companies").cast(LongType()).alias("companies"))
     return flags.where(F.col("companies") > 0)
@@ -177,7 +179,10 @@ def retention_survival_curve(features: DataFrame) -> DataFrame:
     upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     step = F.lit(1.0) - F.col("events").cast(DoubleType()) / F.col("at_risk").cast(DoubleType())
     return risk.select(
-        "day", F.col("at_risk").cast(LongType()), F.col("events").cast(LongType()), F.product(step).over(upto).alias("survival")
+        "day",
+        F.col("at_risk").cast(LongType()),
+        F.col("events").cast(LongType()),
+        F.product(step).over(upto).alias("survival"),
     )
 
 
@@ -240,7 +245,8 @@ def company_360(features: DataFrame, report: DataFrame, engagement: DataFrame, r
         F.max_by("engagement_label", "period_date").alias("latest_engagement_label")
     )
     labels = risk.groupBy("company_id").agg(F.max("risk_label").alias("risk_label"))
-    out = base.join(tickets, "company_id", "left").join(latest, "company_id", "left").join(labels, "company_id", "left")
+    out = base.join(tickets, "company_id", "left")
+    out = out.join(latest, "company_id", "left").join(labels, "company_id", "left")
     return out.select(
         "company_id",
         "churn_flag",
@@ -260,7 +266,8 @@ def account_manager_portfolio(companies: DataFrame, features: DataFrame, risk: D
     per_company = features.groupBy("company_id").agg(
         F.max("churn_flag").alias("churn_flag"), F.max("activation_60d_volume").alias("_volume")
     )
-    high = risk.where(F.col("risk_label") == "High Risk").select("company_id").distinct().withColumn("_high", F.lit(1))
+    high = risk.where(F.col("risk_label") == "High Risk").select("company_id").distinct()
+    high = high.withColumn("_high", F.lit(1))
     rows = managed.join(per_company, "company_id", "left").join(high, "company_id", "left")
     flag = F.col("churn_flag")
     return rows.groupBy("account_manager").agg(

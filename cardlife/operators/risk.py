@@ -47,7 +47,8 @@ def bucket_horizon(bucket_col: str = "life_cycle_bucket"):
     """Upper end of a lifecycle bucket in days (``0-14`` -> 14, ...)."""
     expr = None
     for label, _, _, high in BUCKETS:
-        expr = F.when(F.col(bucket_col) == label, high) if expr is None else expr.when(F.col(bucket_col) == label, high)
+        cond = F.col(bucket_col) == label
+        expr = F.when(cond, high) if expr is None else expr.when(cond, high)
     return expr.cast(IntegerType())
 
 

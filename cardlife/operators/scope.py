@@ -20,7 +20,9 @@ QUALIFYING_STATUS = "success"
 QUALIFYING_TYPES = ("purchase", "cash_withdrawal")
 
 
-def month_bounds(txns: DataFrame, date_col: str = "transaction_date") -> tuple[dt.date | None, dt.date | None, dt.date | None]:
+def month_bounds(
+    txns: DataFrame, date_col: str = "transaction_date"
+) -> tuple[dt.date | None, dt.date | None, dt.date | None]:
     """``(latest_date, latest_month_start, latest_date_before_that_month)`` of a table.
 
     One aggregate grouped by month; only the two latest month rows reach the

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardlife.operators import approx, cohorts, engagement, features, merge, model, quality, reports, risk, scope, support
+from cardlife.operators import approx, cohorts, engagement, features, merge, model, quality, reports, risk, scope
+from cardlife.operators import support
 from cardlife.operators import cards as card_ops
 from cardlife.plans.inputs import Inputs
 from cardlife.schemas import RAW_KEYS, TRANSACTION_SOURCE_COLUMNS
@@ -64,7 +65,8 @@ def _store_clean(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
         ).write.parquet(f"{folder}/foreign_key_violations")
     dates = {"cards": "activation_date", "tickets": "resolved_date"}.get(name)
     if dates:
-        quality.unparseable_dates(inputs.raw(raw_name), dates, key, raw_name).write.parquet(f"{folder}/unparseable_dates")
+        bad = quality.unparseable_dates(inputs.raw(raw_name), dates, key, raw_name)
+        bad.write.parquet(f"{folder}/unparseable_dates")
     return stored
 
 
@@ -281,9 +283,11 @@ def distinct_values(spark: SparkSession, root: str) -> DataFrame:
 
 def unparseable_dates(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return quality.unparseable_dates(inputs.raw("cards_raw"), "activation_date", "card_id", "cards_raw").unionByName(
-        quality.unparseable_dates(inputs.raw("support_tickets_raw"), "resolved_date", "ticket_id", "support_tickets_raw")
+    cards = quality.unparseable_dates(inputs.raw("cards_raw"), "activation_date", "card_id", "cards_raw")
+    tickets = quality.unparseable_dates(
+        inputs.raw("support_tickets_raw"), "resolved_date", "ticket_id", "support_tickets_raw"
     )
+    return cards.unionByName(tickets)
 
 
 def _clean(inputs: Inputs, name: str) -> DataFrame:

@@ -74,14 +74,21 @@ def churn_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
         fk = [
             quality.foreign_key_violations(cards, "card_id", "company_id", companies, "company_id", "cards"),
             quality.foreign_key_violations(txns, "transaction_id", "card_id", cards, "card_id", "transactions"),
-            quality.foreign_key_violations(txns, "transaction_id", "company_id", companies, "company_id", "transactions"),
+            quality.foreign_key_violations(
+                txns, "transaction_id", "company_id", companies, "company_id", "transactions"
+            ),
             quality.foreign_key_violations(tickets, "ticket_id", "company_id", companies, "company_id", "tickets"),
         ]
         rows = [
-            df.select(F.lit("primary_key").alias("check"), F.col("table_name").alias("table_name"), F.col("key_value"), F.col("n").cast("long").alias("n"))
+            df.select(F.lit("primary_key").alias("check"), "table_name", "key_value", F.col("n").cast("long"))
             for df in pk
         ] + [
-            df.select(F.lit("foreign_key").alias("check"), F.col("child_table").alias("table_name"), F.col("key_value"), F.lit(1).cast("long").alias("n"))
+            df.select(
+                F.lit("foreign_key").alias("check"),
+                F.col("child_table").alias("table_name"),
+                "key_value",
+                F.lit(1).cast("long").alias("n"),
+            )
             for df in fk
         ]
         out_df = rows[0]
