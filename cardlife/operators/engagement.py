@@ -127,3 +127,31 @@ def engagement_label_transitions(engagement: DataFrame) -> DataFrame:
         .groupBy("from_label", "to_label")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
+
+
+def engagement_streaks(engagement: DataFrame) -> DataFrame:
+    """Runs of consecutive calendar months in which a company keeps the same engagement label.
+
+    One row per run: company, label, first and last month and its length in
+    months.  A missing month or a different label ends a run.  The window
+    walks one company's labelled months, a list bounded by the calendar span.
+    """
+    labels = (
+        engagement.where(F.col("company_id").isNotNull())
+        .select("company_id", "period_date", "engagement_label")
+        .distinct()
+    )
+    month_no = F.year("period_date") * 12 + F.month("period_date")
+    per_company = Window.partitionBy("company_id").orderBy("period_date")
+    prev_month = F.lag(month_no).over(per_company)
+    prev_label = F.lag("engagement_label").over(per_company)
+    starts = (prev_month.isNull() | (month_no - prev_month != 1) | (prev_label != F.col("engagement_label"))).cast("int")
+    runs = labels.withColumn("_start", starts).withColumn(
+        "_run", F.sum("_start").over(per_company.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return runs.groupBy("company_id", "_run").agg(
+        F.first("engagement_label").alias("engagement_label"),
+        F.min("period_date").alias("first_period"),
+        F.max("period_date").alias("last_period"),
+        F.count(F.lit(1)).alias("months"),
+    ).drop("_run")

@@ -225,6 +225,12 @@ def engagement_label_transitions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def engagement_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """How long each company stays in one engagement label, month after month."""
+    inputs = Inputs(spark, root)
+    return engagement.engagement_streaks(engagement.monthly_engagement(inputs.companies, inputs.qualifying))
+
+
 # ---------------------------------------------------------------- audits
 
 
