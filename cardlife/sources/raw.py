@@ -23,19 +23,12 @@ def bind_schema(df: DataFrame, entity: str) -> DataFrame:
 def read_raw(spark: SparkSession, entity: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table from Parquet or from a headed CSV, bound to its declared schema.
 
-    CSV fields are read as they are: empty fields stay empty text rather than
-    becoming null, so blank audits see what landed.
+    Spark's CSV reader returns empty fields as null, so a CSV landing never
+    shows empty text; the blank audits count null and empty text alike.
     """
     if fmt == "csv":
         schema = RAW_SCHEMAS[entity]
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("emptyValue", "")
-            .option("enforceSchema", True)
-            .csv(path)
-        )
-        return df
+        return spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path)
     if fmt != "parquet":
         raise ValueError(f"unsupported raw format: {fmt}")
     return bind_schema(spark.read.parquet(path), entity)

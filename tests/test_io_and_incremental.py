@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cardlife.operators import cleaning, merge
 from cardlife.plans import jobs, refresh
 from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS
-from cardlife.sources.raw import read_raw, read_raw_table
-from cardlife.sources.sinks import materialize
+from cardlife.sources.raw import load_table, read_raw, read_raw_table
+from cardlife.sources.sinks import materialize, register_views
 from cardlife.streaming import tickets as ticket_stream
 from cardlife.streaming import transactions as txn_stream
 from cardlife.streaming.store import append_new_transactions, merge_clean_batch
@@ -23,7 +23,7 @@ def _multiset(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_raw_csv_keeps_empty_text_and_parquet_round_trips(spark, small_dir):
+def test_raw_csv_reads_with_the_declared_schema_and_parquet_round_trips(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "cards.csv")
     with open(path, "w") as f:
@@ -32,10 +32,14 @@ def test_raw_csv_keeps_empty_text_and_parquet_round_trips(spark, small_dir):
         f.write("C2,CO1,Bo,Physical,2024-01-03,2024-1-9,active,\n")
     cards = read_raw(spark, "cards_raw", path, fmt="csv")
     got = {r.card_id: (r.activation_date, r.card_limit) for r in cards.collect()}
-    assert got["C1"][0] in ("", None) and got["C2"] == ("2024-1-9", None)
+    assert got == {"C1": (None, 500), "C2": ("2024-1-9", None)}
     raw = read_raw_table(spark, small_dir, "companies_raw")
-    stored = materialize(raw, os.path.join(tempfile.mkdtemp(prefix="rt-"), "companies"))
+    folder = tempfile.mkdtemp(prefix="rt-")
+    stored = materialize(raw, os.path.join(folder, "companies"))
     assert _multiset(stored) == _multiset(raw)
+    assert _multiset(load_table(spark, folder, "companies")) == _multiset(raw)
+    register_views(spark, {"stored_companies": stored})
+    assert spark.sql("SELECT count(*) AS n FROM stored_companies").first().n == raw.count()
 
 
 def test_load_raw_tables_stores_every_row(spark, small_dir):
