@@ -3,10 +3,10 @@
 All feature views come from one builder.  Transactions are first reduced to
 one row per company and day (``company_daily_activity``), so a company with a
 huge share of all transactions still contributes at most one row per active
-day.  The company's first date is a window minimum over those daily rows, and
-every windowed count and sum is a conditional aggregate in the same grouping,
-which shares the shuffle of the window.  The aggregates are joined to the
-company rows afterwards, so every company keeps its row.
+day.  Company rows are left-joined to those days, so every company keeps its
+row; the first date is a window minimum by company and every windowed count
+and sum is a conditional aggregate grouped by the company row, both on the
+join's partitioning by company.
 
 Definitions (``first``/``last`` are a company's earliest and latest qualifying
 dates, ``as_of`` the data set's today):
@@ -42,56 +42,50 @@ def _offset() -> Column:
     return F.datediff(F.col("transaction_date"), F.col("first_txn_date"))
 
 
-def company_activity(daily: DataFrame, companies: DataFrame) -> DataFrame:
-    """Aggregates per distinct ``(company_id, kyb_approval_date)`` of ``companies``.
+ACTIVITY_COLUMNS = [
+    "first_txn_date",
+    "last_txn_date",
+    "kyb_30d_txns",
+    *[f"activation_{h}d_txns" for h in HORIZONS],
+    "activation_60d_volume",
+    "activation_60d_txns_after_first_day",
+]
+
 
-    ``daily`` is ``company_daily_activity``; transactions of companies absent
-    from ``companies`` drop out in the inner join.
+def company_activity(companies: DataFrame, daily: DataFrame) -> DataFrame:
+    """Every clean company row with its activity aggregates (zeros and nulls when it has none).
+
+    Company rows are left-joined to their active days on ``company_id``; the
+    first-date window and the grouping by the whole company row both reuse
+    the join's partitioning by ``company_id``, so no further shuffle follows.
+    Transactions of companies absent from ``companies`` drop out in the join.
     """
-    keys = companies.select("company_id", "kyb_approval_date").distinct()
-    rows = daily.join(keys, "company_id")
-    w = Window.partitionBy("company_id", "kyb_approval_date")
-    rows = rows.withColumn("first_txn_date", F.min("transaction_date").over(w))
+    company_cols = companies.columns
+    rows = companies.join(daily, "company_id", "left")
+    rows = rows.withColumn("first_txn_date", F.min("transaction_date").over(Window.partitionBy("company_id")))
     off = _offset()
     n = F.col("transactions")
     kyb = F.col("kyb_approval_date")
     in_kyb = (F.col("transaction_date") >= kyb) & (F.col("transaction_date") < F.date_add(kyb, KYB_DAYS))
+    counts = {
+        "kyb_30d_txns": in_kyb,
+        **{f"activation_{h}d_txns": off <= h for h in HORIZONS},
+        "activation_60d_txns_after_first_day": (off > 0) & (off <= VOLUME_DAYS),
+    }
     aggs = [
         F.min("first_txn_date").alias("first_txn_date"),
         F.max("transaction_date").alias("last_txn_date"),
-        F.sum(F.when(in_kyb, n).otherwise(0)).alias("kyb_30d_txns"),
-        *[F.sum(F.when(off <= h, n).otherwise(0)).alias(f"activation_{h}d_txns") for h in HORIZONS],
-        F.sum(F.when(off <= VOLUME_DAYS, F.col("volume"))).alias("activation_60d_volume"),
-        F.sum(F.when((off > 0) & (off <= 60), n).otherwise(0)).alias("activation_60d_txns_after_first_day"),
+        *[F.sum(F.when(cond, n).otherwise(0)).cast(LongType()).alias(name) for name, cond in counts.items()],
+        F.coalesce(F.sum(F.when(off <= VOLUME_DAYS, F.col("volume"))), F.lit(0))
+        .cast(VOLUME_TYPE)
+        .alias("activation_60d_volume"),
     ]
-    return rows.groupBy("company_id", "kyb_approval_date").agg(*aggs)
-
-
-ACTIVITY_COLUMNS = [
-    "first_txn_date",
-    "last_txn_date",
-    "kyb_30d_txns",
-    *[f"activation_{h}d_txns" for h in HORIZONS],
-    "activation_60d_volume",
-    "activation_60d_txns_after_first_day",
-]
+    return rows.groupBy(*company_cols).agg(*aggs).select(*company_cols, *ACTIVITY_COLUMNS)
 
 
 def feature_base(companies: DataFrame, daily: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Every clean company row with all activity aggregates and lifecycle labels."""
-    act = company_activity(daily, companies).alias("a")
-    c = companies.alias("c")
-    cond = (F.col("c.company_id") == F.col("a.company_id")) & F.col("c.kyb_approval_date").eqNullSafe(
-        F.col("a.kyb_approval_date")
-    )
-    joined = c.join(act, cond, "left").select("c.*", *[F.col(f"a.{x}") for x in ACTIVITY_COLUMNS])
-    zero_counts = {
-        x: F.coalesce(F.col(x), F.lit(0)).cast(LongType())
-        for x in ACTIVITY_COLUMNS
-        if x.endswith("_txns") or x.endswith("_first_day")
-    }
-    zero_counts["activation_60d_volume"] = F.coalesce(F.col("activation_60d_volume"), F.lit(0)).cast(VOLUME_TYPE)
-    return add_lifecycle_labels(joined.withColumns(zero_counts), as_of)
+    return add_lifecycle_labels(company_activity(companies, daily), as_of)
 
 
 def add_lifecycle_labels(df: DataFrame, as_of: dt.date | None) -> DataFrame:
