@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType
 from cardlife.functions.columns import month_start
 from cardlife.operators.scope import qualifies
 from cardlife.schemas import TRANSACTIONS_RAW
-from cardlife.streaming.store import append_new_transactions, clean_view, write_batch
+from cardlife.streaming.store import BATCH_COLUMN, append_new_transactions, clean_view, read_partitioned, write_batch
 
 # A month's figures close at 00:00 on this day of the following month (load time).
 CLOSE_DAY = 3
@@ -34,12 +34,15 @@ class TransactionStreamPaths:
 
     def __init__(self, root: str):
         root = root.rstrip("/")
+        self.root = root
         self.clean = f"{root}/clean_transactions"
         self.daily = f"{root}/daily_changes"
         self.monthly = f"{root}/monthly_changes"
         self.monthly_companies = f"{root}/monthly_company_changes"
         self.company_days = f"{root}/company_day_changes"
         self.latest = f"{root}/latest_date_changes"
+        self.load_marks = f"{root}/load_marks"
+        self.closed_months = f"{root}/closed_months"
         self.checkpoint = f"{root}/_checkpoint"
 
 
@@ -77,10 +80,38 @@ def _handle_batch(paths: TransactionStreamPaths):
         )
         write_batch(q.select("company_id", "transaction_date").distinct(), paths.company_days, batch_id)
         write_batch(added.agg(F.max("transaction_date").alias("latest_date")), paths.latest, batch_id)
+        write_batch(batch.agg(F.max("ingested_at").alias("loaded_until")), paths.load_marks, batch_id)
+        _emit_closed_months(spark, paths, batch_id)
 
     return handle
 
 
+def _month_close(period) -> F.Column:
+    """00:00 on the third day of the following month, in load time."""
+    return F.date_add(F.add_months(period, 1), CLOSE_DAY - 1).cast("timestamp_ntz")
+
+
+def _emit_closed_months(spark: SparkSession, paths: "TransactionStreamPaths", batch_id: int) -> None:
+    """Write, once, the figures of every month that closed by the latest load time seen.
+
+    Rows of a month loaded after its close are dropped, so a closed month's
+    counted figures are final when it is emitted.  Months emitted by earlier
+    batches are not written again; a replayed batch rewrites only its own
+    partition.
+    """
+    upto = F.col(BATCH_COLUMN) <= F.lit(batch_id)
+    loaded_until = spark.read.parquet(paths.load_marks).where(upto).agg(F.max("loaded_until")).first()[0]
+    if loaded_until is None:
+        return
+    health = current_monthly_health(spark, paths.root, upto)
+    closed = health.where(_month_close(F.col("period_date")) <= F.lit(loaded_until).cast("timestamp_ntz"))
+    earlier = read_partitioned(spark, paths.closed_months)
+    if earlier is not None:
+        done = earlier.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).select("period_date")
+        closed = closed.join(done, "period_date", "left_anti")
+    write_batch(closed.drop("dropped_rows"), paths.closed_months, batch_id)
+
+
 def run_transaction_stream(
     spark: SparkSession, landing: str, out_root: str, files_per_batch: int = 1
 ) -> StreamingQuery:
@@ -99,6 +130,11 @@ def run_transaction_stream(
     )
 
 
+def emitted_months(spark: SparkSession, out_root: str) -> DataFrame:
+    """The monthly figures emitted as each month closed, one row per closed month."""
+    return spark.read.parquet(TransactionStreamPaths(out_root).closed_months).drop(BATCH_COLUMN)
+
+
 def current_clean_transactions(spark: SparkSession, out_root: str) -> DataFrame:
     return clean_view(spark.read.parquet(TransactionStreamPaths(out_root).clean))
 
@@ -112,16 +148,21 @@ def current_daily_activity(spark: SparkSession, out_root: str) -> DataFrame:
     )
 
 
-def current_monthly_health(spark: SparkSession, out_root: str) -> DataFrame:
-    """Per month: counted volume, transactions, active companies and rows dropped after closing."""
+def current_monthly_health(spark: SparkSession, out_root: str, batches=None) -> DataFrame:
+    """Per month: counted volume, transactions, active companies and rows dropped after closing.
+
+    ``batches`` optionally restricts the changes read (a condition on the batch id).
+    """
     paths = TransactionStreamPaths(out_root)
-    sums = spark.read.parquet(paths.monthly).groupBy("period_date").agg(
+    keep = F.lit(True) if batches is None else batches
+    sums = spark.read.parquet(paths.monthly).where(keep).groupBy("period_date").agg(
         F.sum("volume").cast(DecimalType(25, 2)).alias("volume"),
         F.sum("transactions").cast(LongType()).alias("transactions"),
         F.sum("dropped_rows").cast(LongType()).alias("dropped_rows"),
     )
     companies = (
         spark.read.parquet(paths.monthly_companies)
+        .where(keep)
         .select("period_date", "company_id")
         .distinct()
         .groupBy("period_date")

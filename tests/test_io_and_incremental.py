@@ -83,6 +83,13 @@ def test_transaction_stream_restarts_without_loss_or_duplicates(spark, small_dir
     _land(spark, late, os.path.join(landing, "later"), 2)
     txn_stream.run_transaction_stream(spark, landing, out).awaitTermination()
     assert _multiset(txn_stream.current_clean_transactions(spark, out)) == _multiset(cleaning.clean_transactions(raw))
+    # every month emitted at its close carries its final counted figures, and only once
+    final = {r.period_date: r for r in txn_stream.current_monthly_health(spark, out).collect()}
+    emitted = txn_stream.emitted_months(spark, out).collect()
+    assert emitted and len({r.period_date for r in emitted}) == len(emitted)
+    for r in emitted:
+        f = final[r.period_date]
+        assert (r.volume, r.transactions, r.active_companies) == (f.volume, f.transactions, f.active_companies)
 
 
 def test_rerunning_a_batch_changes_nothing(spark):
