@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from cardlife.functions.columns import parse_decimal
 from cardlife.operators import cleaning, features, scope
-from cardlife.session import checkpoint_root
+from cardlife.session import new_work_dir
 from cardlife.sources.raw import read_raw_table
+from cardlife.sources.sinks import materialize
 
 
 class Inputs:
@@ -140,15 +141,16 @@ class Inputs:
 
     @cached_property
     def stored_features(self) -> DataFrame:
-        """``feature_base`` written once to the checkpoint folder.
+        """``feature_base`` written once as a Parquet table below the checkpoint folder.
 
         For jobs that read the features in several branches (a benchmark
         and the rows it scores, statistics and quantiles): one row per
         company is stored, instead of every branch re-reading and
-        re-shuffling the transactions.
+        re-shuffling the transactions.  Reading the table back prunes
+        columns and pushes filters like any other scan.
         """
-        checkpoint_root(self.spark)
-        return self.feature_base.checkpoint(eager=True)
+        folder = new_work_dir(self.spark, "features")
+        return materialize(self.feature_base, f"{folder}/features")
 
     @cached_property
     def stored_lifecycle_features(self) -> DataFrame:
