@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from cardlife.operators import approx, cohorts, engagement, features, merge, model, quality, reports, risk, scope
 from cardlife.operators import support
 from cardlife.operators import cards as card_ops
+from cardlife.plans import refresh
 from cardlife.plans.inputs import Inputs
 from cardlife.schemas import RAW_KEYS, TRANSACTION_SOURCE_COLUMNS
 from cardlife.session import new_work_dir
@@ -553,6 +554,4 @@ def company_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Raw tables to early-risk labels, every intermediate table written under a new folder."""
-    from cardlife.plans.refresh import churn_refresh as refresh
-
-    return refresh(spark, root, new_work_dir(spark, "refresh"))
+    return refresh.churn_refresh(spark, root, new_work_dir(spark, "refresh"))
