@@ -43,6 +43,7 @@ class TransactionStreamPaths:
         self.latest = f"{root}/latest_date_changes"
         self.load_marks = f"{root}/load_marks"
         self.closed_months = f"{root}/closed_months"
+        self.raised_alerts = f"{root}/raised_alerts"
         self.checkpoint = f"{root}/_checkpoint"
 
 
@@ -82,10 +83,35 @@ def _handle_batch(paths: TransactionStreamPaths):
         write_batch(added.agg(F.max("transaction_date").alias("latest_date")), paths.latest, batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("loaded_until")), paths.load_marks, batch_id)
         _emit_closed_months(spark, paths, batch_id)
+        _raise_idle_alerts(spark, paths, batch_id)
 
     return handle
 
 
+def _raise_idle_alerts(spark: SparkSession, paths: "TransactionStreamPaths", batch_id: int) -> None:
+    """Write the idle-gap alerts that the rows seen so far raise and earlier batches did not.
+
+    "Today" is the latest transaction date seen so far.  A late row can
+    later close a gap that was already raised; the alerts of the whole
+    stream are ``current_idle_alerts``.  This recomputes gaps over all stored
+    company days, a table bounded by companies times active days.
+    """
+    upto = F.col(BATCH_COLUMN) <= F.lit(batch_id)
+    as_of = spark.read.parquet(paths.latest).where(upto).agg(F.max("latest_date")).first()[0]
+    if as_of is None:
+        return
+    days = spark.read.parquet(paths.company_days).where(upto)
+    alerts = idle_gaps(days, F.lit(as_of).cast(DateType())).select("company_id", "idle_from", "alert_date")
+    earlier = read_partitioned(spark, paths.raised_alerts)
+    if earlier is not None:
+        before = earlier.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).select("company_id", "idle_from")
+        same = F.col("a.company_id").eqNullSafe(F.col("b.company_id")) & (
+            F.col("a.idle_from") == F.col("b.idle_from")
+        )
+        alerts = alerts.alias("a").join(before.alias("b"), same, "left_anti")
+    write_batch(alerts, paths.raised_alerts, batch_id)
+
+
 def _month_close(period) -> F.Column:
     """00:00 on the third day of the following month, in load time."""
     return F.date_add(F.add_months(period, 1), CLOSE_DAY - 1).cast("timestamp_ntz")
@@ -130,6 +156,11 @@ def run_transaction_stream(
     )
 
 
+def raised_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Idle-gap alerts as they were raised, with the batch that raised them."""
+    return spark.read.parquet(TransactionStreamPaths(out_root).raised_alerts)
+
+
 def emitted_months(spark: SparkSession, out_root: str) -> DataFrame:
     """The monthly figures emitted as each month closed, one row per closed month."""
     return spark.read.parquet(TransactionStreamPaths(out_root).closed_months).drop(BATCH_COLUMN)

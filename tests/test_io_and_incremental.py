@@ -90,6 +90,11 @@ def test_transaction_stream_restarts_without_loss_or_duplicates(spark, small_dir
     for r in emitted:
         f = final[r.period_date]
         assert (r.volume, r.transactions, r.active_companies) == (f.volume, f.transactions, f.active_companies)
+    # every alert of the whole stream was raised by some batch as the stream advanced, once
+    raised = [(r.company_id, r.idle_from) for r in txn_stream.raised_alerts(spark, out).collect()]
+    assert len(raised) == len(set(raised))
+    final_alerts = {(r.company_id, r.idle_from) for r in txn_stream.current_idle_alerts(spark, out).collect()}
+    assert final_alerts and final_alerts <= set(raised)
 
 
 def test_rerunning_a_batch_changes_nothing(spark):
