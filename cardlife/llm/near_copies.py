@@ -1,6 +1,6 @@
 """N-gram Jaccard join: all documents whose sets of word shingles overlap enough, without loss.
 
-In any order of all shingles, two sets that overlap enough share one among the first few of
+In any order of all shingles, two sets that overlap enough share some among the first few of
 each. Documents must pass this test under several orders, frequent shingles always last: first
 two quick orders over the whole corpus, then the exact order from the rarest on. Only pairs that
 remain are compared in full. Groups of copies are joined through one member each, and pairs
@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 #: Frequent shingles known to the quick orders. More or fewer change the work, not the result.
 FREQUENT = 1 << 16
+#: The quick orders ask for one shared shingle in so many of a set.
+EXTRA = 8
 _ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -83,8 +85,11 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefix_length(n: int) -> int:
-    """Of ``n`` shingles in any order, a linked set has one of the first so many."""
-    return n - -(-n * LINK_PERCENT // 100) + 1
+    """Of ``n`` shingles in any order, a linked set has ``n / EXTRA`` among the first so many.
+
+    It lacks at most ``n - n * LINK_PERCENT / 100`` of them all.
+    """
+    return n - -(-n * LINK_PERCENT // 100) + -(-n // EXTRA)
 
 
 def _first_tokens(order: int, frequent: np.ndarray, levels: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -102,10 +107,10 @@ def _first_tokens(order: int, frequent: np.ndarray, levels: np.ndarray) -> Calla
 
 
 def _sharing(prefixes: DataFrame) -> DataFrame:
-    """Keys that have a token in common with another key; ``prefixes`` has ``key, token``."""
+    """``key, shared``: how many of a key's rows have a token that another key has too."""
     same = Window.partitionBy("token")
     ends = prefixes.withColumns({"low": F.min("key").over(same), "high": F.max("key").over(same)})
-    return ends.where("low <> high").select("key").distinct()
+    return ends.where("low <> high").groupBy("key").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def _long_rows(keys: list[int], tokens: list[np.ndarray]) -> pa.RecordBatch:
@@ -171,11 +176,15 @@ def _candidate_sets(docs: DataFrame, profile: DataFrame, classes: DataFrame) ->
             sets = [s.values.to_numpy().view(np.uint64) for s in batch.column(1)]
             yield _long_rows(batch.column(0).to_pylist(), [picks[1](s) for s in sets])
 
+    enough = lambda n: F.ceil(n / F.lit(EXTRA))
     left = _sharing(docs.mapInArrow(of_texts, "key bigint, token bigint"))
-    chosen = classes.join(left.withColumnRenamed("key", "k1"), "k1", "left_semi").select("doc_id")
+    # every copy of a set adds its rows
+    passed = F.col("shared") >= enough(F.col("n_shingles")) * F.col("copies")
+    chosen = classes.join(left, F.col("k1") == F.col("key")).where(passed).select("doc_id")
     sets = store(docs.join(chosen, "doc_id", "left_semi").mapInArrow(whole, "doc_id bigint, tokens array<bigint>"), "sets")
     left = _sharing(sets.mapInArrow(of_sets, "key bigint, token bigint"))
-    return sets.join(left.withColumnRenamed("key", "doc_id"), "doc_id", "left_semi")
+    passed = F.col("shared") >= enough(F.size("tokens"))
+    return sets.join(left, F.col("doc_id") == F.col("key")).where(passed).select("doc_id", "tokens")
 
 
 def _joined_sets(sets: DataFrame) -> DataFrame:
@@ -223,7 +232,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     profile = store(docs.mapInArrow(_profile, kinds), "profile")
     members = profile.where("doc_id is not null").select("doc_id", "n_shingles", "k1", "k2")
     # equal sets are one class, whose lowest document stands for all
-    classes = members.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("doc_id"))
+    classes = members.where("n_shingles > 0").groupBy("k1", "k2", "n_shingles")
+    classes = classes.agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     joined = _joined_sets(store(_candidate_sets(docs, profile, classes), "candidates"))
     groups = classes.join(joined, F.col("doc_id") == F.col("node"), "left")
     groups = groups.select("k1", "k2", F.coalesce("component", "doc_id").alias("group"))
