@@ -26,7 +26,7 @@ LINK_PERCENT = 75
 #: Frequent shingles known to the quick orders. More or fewer change the work, not the result.
 FREQUENT = 1 << 16
 #: The quick orders ask for one shared shingle in so many of a set.
-EXTRA = 8
+EXTRA = 16
 _ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
