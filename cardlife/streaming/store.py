@@ -10,14 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 from pyspark.sql.utils import AnalysisException
 
 from cardlife.functions.columns import blank_to_null, month_start, parse_decimal
 from cardlife.operators.merge import RAW_TEXT, same_source_row
-from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS
+from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS, TRANSACTIONS_RAW
 
 BATCH_COLUMN = "_batch"
 MONTH_COLUMN = "_month"
+_CLEAN_AMOUNT = StructField("amount", DecimalType(15, 2))
+#: The stored clean table: source columns, raw text of converted ones, load time and partitions.
+CLEAN_TABLE = StructType(
+    [_CLEAN_AMOUNT if c == "amount" else TRANSACTIONS_RAW[c] for c in TRANSACTION_SOURCE_COLUMNS]
+    + [StructField(c, StringType()) for c in RAW_TEXT.values()]
+    + [StructField("first_loaded", TimestampNTZType()), StructField(BATCH_COLUMN, LongType()), StructField(MONTH_COLUMN, DateType())]
+)
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
@@ -28,6 +36,14 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path`` with a declared schema: no rows if no batch has written any."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     """Replace the partitions of ``batch_id`` under ``path`` with ``df`` (also split by ``by``)."""
     (
@@ -82,7 +98,7 @@ def append_new_transactions(spark: SparkSession, table: str, batch_raw: DataFram
         stored = stored.where(touched)
         new = cleaned.alias("b").join(stored.alias("s"), same_source_row("b", "s"), "left_anti")
     write_batch(new, table, batch_id, by=(MONTH_COLUMN,))
-    added = read_partitioned(spark, table).where(F.col(BATCH_COLUMN) == F.lit(batch_id))
+    added = read_stored(spark, table, CLEAN_TABLE).where(F.col(BATCH_COLUMN) == F.lit(batch_id))
     return added.drop(BATCH_COLUMN, MONTH_COLUMN)
 
 
@@ -94,5 +110,5 @@ def clean_view(table: DataFrame) -> DataFrame:
 def merge_clean_batch(spark: SparkSession, table: str, batch_raw: DataFrame, batch_id: int) -> DataFrame:
     """Merge a landed batch of raw rows into the stored clean table; returns the whole table."""
     append_new_transactions(spark, table, batch_raw, batch_id)
-    return clean_view(spark.read.parquet(table))
+    return clean_view(read_stored(spark, table, CLEAN_TABLE))
 

@@ -22,12 +22,31 @@ from pyspark.sql.types import DateType, DecimalType, LongType
 from cardlife.functions.columns import month_start
 from cardlife.operators.scope import qualifies
 from cardlife.schemas import TRANSACTIONS_RAW
-from cardlife.streaming.store import BATCH_COLUMN, append_new_transactions, clean_view, read_partitioned, write_batch
+from cardlife.streaming.store import (
+    BATCH_COLUMN,
+    CLEAN_TABLE,
+    append_new_transactions,
+    clean_view,
+    read_partitioned,
+    read_stored,
+    write_batch,
+)
 
 # A month's figures close at 00:00 on this day of the following month (load time).
 CLOSE_DAY = 3
 IDLE_DAYS = 30
 
+# Columns of the stored change tables, so that one without any row yet can be read.
+_BATCH = f"{BATCH_COLUMN} long"
+DAILY = f"company_id string, transaction_date date, transactions long, volume decimal(25,2), {_BATCH}"
+MONTHLY = f"period_date date, volume decimal(25,2), transactions long, dropped_rows long, {_BATCH}"
+MONTHLY_COMPANIES = f"period_date date, company_id string, {_BATCH}"
+COMPANY_DAYS = f"company_id string, transaction_date date, {_BATCH}"
+LATEST = f"latest_date date, {_BATCH}"
+LOAD_MARKS = f"loaded_until timestamp_ntz, {_BATCH}"
+CLOSED_MONTHS = f"period_date date, volume decimal(25,2), transactions long, active_companies long, {_BATCH}"
+ALERTS = f"company_id string, idle_from date, alert_date date, {_BATCH}"
+
 
 class TransactionStreamPaths:
     """Folders of one stream's outputs and checkpoint, all below ``root``."""
@@ -97,10 +116,10 @@ def _raise_idle_alerts(spark: SparkSession, paths: "TransactionStreamPaths", bat
     company days, a table bounded by companies times active days.
     """
     upto = F.col(BATCH_COLUMN) <= F.lit(batch_id)
-    as_of = spark.read.parquet(paths.latest).where(upto).agg(F.max("latest_date")).first()[0]
+    as_of = read_stored(spark, paths.latest, LATEST).where(upto).agg(F.max("latest_date")).first()[0]
     if as_of is None:
         return
-    days = spark.read.parquet(paths.company_days).where(upto)
+    days = read_stored(spark, paths.company_days, COMPANY_DAYS).where(upto)
     alerts = idle_gaps(days, F.lit(as_of).cast(DateType())).select("company_id", "idle_from", "alert_date")
     earlier = read_partitioned(spark, paths.raised_alerts)
     if earlier is not None:
@@ -126,7 +145,7 @@ def _emit_closed_months(spark: SparkSession, paths: "TransactionStreamPaths", ba
     partition.
     """
     upto = F.col(BATCH_COLUMN) <= F.lit(batch_id)
-    loaded_until = spark.read.parquet(paths.load_marks).where(upto).agg(F.max("loaded_until")).first()[0]
+    loaded_until = read_stored(spark, paths.load_marks, LOAD_MARKS).where(upto).agg(F.max("loaded_until")).first()[0]
     if loaded_until is None:
         return
     health = current_monthly_health(spark, paths.root, upto)
@@ -158,21 +177,21 @@ def run_transaction_stream(
 
 def raised_alerts(spark: SparkSession, out_root: str) -> DataFrame:
     """Idle-gap alerts as they were raised, with the batch that raised them."""
-    return spark.read.parquet(TransactionStreamPaths(out_root).raised_alerts)
+    return read_stored(spark, TransactionStreamPaths(out_root).raised_alerts, ALERTS)
 
 
 def emitted_months(spark: SparkSession, out_root: str) -> DataFrame:
     """The monthly figures emitted as each month closed, one row per closed month."""
-    return spark.read.parquet(TransactionStreamPaths(out_root).closed_months).drop(BATCH_COLUMN)
+    return read_stored(spark, TransactionStreamPaths(out_root).closed_months, CLOSED_MONTHS).drop(BATCH_COLUMN)
 
 
 def current_clean_transactions(spark: SparkSession, out_root: str) -> DataFrame:
-    return clean_view(spark.read.parquet(TransactionStreamPaths(out_root).clean))
+    return clean_view(read_stored(spark, TransactionStreamPaths(out_root).clean, CLEAN_TABLE))
 
 
 def current_daily_activity(spark: SparkSession, out_root: str) -> DataFrame:
     """Per company and day: qualifying transactions and volume over all batches."""
-    changes = spark.read.parquet(TransactionStreamPaths(out_root).daily)
+    changes = read_stored(spark, TransactionStreamPaths(out_root).daily, DAILY)
     return changes.groupBy("company_id", "transaction_date").agg(
         F.sum("transactions").cast(LongType()).alias("transactions"),
         F.sum("volume").cast(DecimalType(25, 2)).alias("volume"),
@@ -186,13 +205,13 @@ def current_monthly_health(spark: SparkSession, out_root: str, batches=None) ->
     """
     paths = TransactionStreamPaths(out_root)
     keep = F.lit(True) if batches is None else batches
-    sums = spark.read.parquet(paths.monthly).where(keep).groupBy("period_date").agg(
+    sums = read_stored(spark, paths.monthly, MONTHLY).where(keep).groupBy("period_date").agg(
         F.sum("volume").cast(DecimalType(25, 2)).alias("volume"),
         F.sum("transactions").cast(LongType()).alias("transactions"),
         F.sum("dropped_rows").cast(LongType()).alias("dropped_rows"),
     )
     companies = (
-        spark.read.parquet(paths.monthly_companies)
+        read_stored(spark, paths.monthly_companies, MONTHLY_COMPANIES)
         .where(keep)
         .select("period_date", "company_id")
         .distinct()
@@ -231,7 +250,7 @@ def idle_gaps(company_days: DataFrame, as_of) -> DataFrame:
 
 def current_idle_alerts(spark: SparkSession, out_root: str) -> DataFrame:
     paths = TransactionStreamPaths(out_root)
-    latest = spark.read.parquet(paths.latest).agg(F.max("latest_date").alias("_as_of"))
-    days = spark.read.parquet(paths.company_days)
+    latest = read_stored(spark, paths.latest, LATEST).agg(F.max("latest_date").alias("_as_of"))
+    days = read_stored(spark, paths.company_days, COMPANY_DAYS)
     as_of = latest.first()["_as_of"]
     return idle_gaps(days, F.lit(as_of).cast(DateType()))
