@@ -13,34 +13,23 @@ from pyspark.sql.types import DoubleType, LongType
 from cardlife.functions.columns import month_start
 from cardlife.operators.cohorts import metric_rows
 
-# HyperLogLog++ relative standard deviation for distinct counts.
-DISTINCT_RSD = 0.01
-# Below this estimate a month's distinct count is recounted exactly.
-EXACT_BELOW = 1000
+# Binary logarithm of the hashes that a distinct-count sketch keeps.
+DISTINCT_LOG_ENTRIES = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_monthly_active_companies(qt: DataFrame) -> DataFrame:
-    """Estimated distinct companies per month; months with small estimates are counted exactly.
+    """Estimated distinct companies per month, from one sketch each.
 
-    Large months keep the sketch estimate (relative standard deviation 1%);
-    small months, whose distinct pairs are few by definition, are recounted
-    exactly so their figure carries no sketch error.  Repeated rows change
-    no distinct count, so ``qt`` need not be de-duplicated.
+    A sketch keeps up to 2 ** ``DISTINCT_LOG_ENTRIES`` hashes: smaller counts are exact, larger
+    ones have a relative standard error of 0.8%. Repeated rows change no distinct count, so
+    ``qt`` need not be de-duplicated. Transactions without a company are not counted.
     """
-    month = month_start("transaction_date").alias("period_date")
-    est = qt.groupBy(month).agg(F.approx_count_distinct("company_id", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select("period_date")
-    exact = (
-        qt.select(month_start("transaction_date").alias("period_date"), "company_id")
-        .join(F.broadcast(small), "period_date", "left_semi")
-        .groupBy("period_date")
-        .agg(F.count_distinct("company_id").alias("_exact"))
-    )
-    return est.join(exact, "period_date", "left").select(
-        "period_date", F.coalesce("_exact", "_est").cast(LongType()).alias("active_companies_est")
-    )
+    sketch = F.theta_sketch_agg("company_id", DISTINCT_LOG_ENTRIES)
+    counts = qt.groupBy(month_start("transaction_date").alias("period_date")).agg(sketch.alias("_sketch"))
+    estimate = F.coalesce(F.theta_sketch_estimate("_sketch"), F.lit(0)).cast(LongType())
+    return counts.select("period_date", estimate.alias("active_companies_est"))
 
 
 def approx_quantiles(

@@ -13,7 +13,7 @@ RAW_TABLES = list(RAW_SCHEMAS)
 def bind_schema(df: DataFrame, entity: str) -> DataFrame:
     """Rename and cast ``df``'s columns to the declared schema of ``entity``, by position."""
     schema = RAW_SCHEMAS[entity]
-    if len(df.columns) < len(schema.fields):
+    if len(df.columns) != len(schema.fields):
         raise ValueError(f"{entity}: expected {len(schema.fields)} columns, got {len(df.columns)}")
     return df.select(
         [F.col(f"`{src}`").cast(field.dataType).alias(field.name) for src, field in zip(df.columns, schema.fields)]
