@@ -32,11 +32,11 @@ def monthly_business_health(qt: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("transactions"),
         F.count_distinct("company_id").alias("active_companies"),
     )
-    prev = months.select(
-        F.add_months("period_date", 1).alias("period_date"),
-        *[F.col(c).alias(f"_prev_{c}") for c in ("volume", "transactions", "active_companies")],
-    )
-    joined = months.join(F.broadcast(prev), "period_date", "left")
+    # one row per month; the row before is the previous month only if no month is missing
+    ordered = Window.orderBy("period_date")
+    follows = F.lag("period_date").over(ordered) == F.add_months("period_date", -1)
+    figures = ("volume", "transactions", "active_companies")
+    joined = months.withColumns({f"_prev_{c}": F.when(follows, F.lag(c).over(ordered)) for c in figures})
     return joined.select(
         "period_date",
         "volume",

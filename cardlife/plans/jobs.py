@@ -387,6 +387,12 @@ def churned_cohort_transactions(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_transactions(inputs.qualifying, inputs.churn_features, "churned")
 
 
+def retained_cohort_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Qualifying transactions of the companies flagged as retained, for drill-down."""
+    inputs = Inputs(spark, root)
+    return cohorts.cohort_transactions(inputs.qualifying, inputs.stored_churn_features, "unchurned")
+
+
 def cohort_lifetime_averages(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return cohorts.cohort_lifetime_averages(inputs.daily, inputs.churn_features)
