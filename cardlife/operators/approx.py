@@ -88,8 +88,9 @@ def stratified_sample(
     Strata of at most ``minimum`` rows are kept whole.  Each row gets a
     pseudo-random key from a seeded hash of its values, and a stratum keeps
     the rows with the smallest keys.  The threshold is found from key counts
-    per (stratum, bucket of the key), so only the one bucket straddling the
-    threshold is ranked row by row; a large stratum is never sorted in one task.
+    per (stratum, bucket of the key), so only buckets up to the threshold are
+    ranked, each by itself; a large stratum is never sorted in one task.
+    Equal rows get equal keys: give them a column that tells them apart.
     """
     cols = df.columns
     # 53 bits of a seeded row hash, scaled to [0, 1)
@@ -103,7 +104,6 @@ def stratified_sample(
     share = F.round(n * F.lit(fraction)).cast(LongType())
     want = F.when(n <= minimum, n).otherwise(F.greatest(F.lit(minimum).cast(LongType()), share))
     buckets = sizes.withColumns({"_upto": F.sum("_c").over(running), "_want": want})
-    # the first bucket whose running count reaches the wanted size
     # the first bucket whose running count reaches the wanted size, and how many rows it gives
     need = (F.col("_want") - F.col("_upto") + F.col("_c")).alias("_need")
     cut = (
@@ -114,8 +114,6 @@ def stratified_sample(
     )
     same = F.col(f"r.{stratum}").eqNullSafe(F.col(f"k.{stratum}"))
     rows = keyed.alias("r").join(cut.alias("k"), same).select("r.*", "k._cut_b", "k._need")
-    below = rows.where(F.col("_b") < F.col("_cut_b"))
-    edge = rows.where(F.col("_b") == F.col("_cut_b"))
     in_bucket = Window.partitionBy(stratum, "_b").orderBy("_u", *cols)
-    edge = edge.withColumn("_rn", F.row_number().over(in_bucket)).where(F.col("_rn") <= F.col("_need"))
-    return below.select(*cols).unionByName(edge.select(*cols))
+    ranked = rows.where(F.col("_b") <= F.col("_cut_b")).withColumn("_rn", F.row_number().over(in_bucket))
+    return ranked.where((F.col("_b") < F.col("_cut_b")) | (F.col("_rn") <= F.col("_need"))).select(*cols)

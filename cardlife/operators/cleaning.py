@@ -27,18 +27,10 @@ def drop_exact_duplicates(df: DataFrame, cols: list[str] | None = None) -> DataF
     return df.select(*cols).dropDuplicates()
 
 
-def blanks_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.withColumns({c: blank_to_null(c) for c in cols})
-
-
 def parse_dates(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: parse_ymd_date(c) for c in cols})
 
 
-def parse_decimals(df: DataFrame, types: dict[str, tuple[int, int]]) -> DataFrame:
-    return df.withColumns({c: parse_decimal(c, p, s) for c, (p, s) in types.items()})
-
-
 def clean_companies(raw: DataFrame) -> DataFrame:
     """Normalised names first, then exact duplicates dropped."""
     return drop_exact_duplicates(normalize_names(raw, ["company_name"]))
@@ -49,16 +41,20 @@ def clean_cards(raw: DataFrame) -> DataFrame:
     return parse_dates(drop_exact_duplicates(raw), ["activation_date"])
 
 
+def convert_transactions(deduped: DataFrame) -> DataFrame:
+    """Amount text as decimals, blank merchants as nulls."""
+    return deduped.withColumns(
+        {"amount": parse_decimal("amount", 15, 2), "merchant_name": blank_to_null("merchant_name")}
+    )
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """Exact duplicates over the ten source columns dropped, then amount and merchant converted.
 
     ``ingested_at`` only records the load, so copies loaded at different times
     are still copies; it is not returned.
     """
-    deduped = drop_exact_duplicates(raw, TRANSACTION_SOURCE_COLUMNS)
-    return deduped.withColumns(
-        {"amount": parse_decimal("amount", 15, 2), "merchant_name": blank_to_null("merchant_name")}
-    )
+    return convert_transactions(drop_exact_duplicates(raw, TRANSACTION_SOURCE_COLUMNS))
 
 
 def clean_tickets(raw: DataFrame) -> DataFrame:

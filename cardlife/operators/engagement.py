@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DecimalType, LongType
 
 from cardlife.functions.columns import month_start
 from cardlife.functions.rounding import round_ratio_hundredths
@@ -19,18 +19,37 @@ from cardlife.functions.rounding import round_ratio_hundredths
 HIGH_UTILIZATION = Decimal("0.70")
 LOW_UTILIZATION = Decimal("0.40")
 LOW_ACTIVITY_RATIO = Decimal("0.5")
+VOLUME = DecimalType(25, 2)
 
 
-def monthly_activity(qt: DataFrame) -> DataFrame:
-    """Per company and calendar month: count, volume, distinct cards and last date."""
-    return qt.groupBy("company_id", month_start("transaction_date").alias("period_date")).agg(
+def card_months(qt: DataFrame) -> DataFrame:
+    """Per company, calendar month and card: count, volume and last date.
+
+    Activity, ever-used cards and labels all follow from this table, so that a job which needs
+    several of them can store it and read the transactions once.
+    """
+    return qt.groupBy("company_id", month_start("transaction_date").alias("period_date"), "card_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").alias("transaction_volume"),
-        F.count_distinct("card_id").alias("active_cards"),
         F.max("transaction_date").alias("last_txn_in_month"),
     )
 
 
+def company_months(cards: DataFrame) -> DataFrame:
+    """Per company and calendar month: count, volume, cards used and last date, from ``card_months``."""
+    return cards.groupBy("company_id", "period_date").agg(
+        F.sum("transactions").alias("transactions"),
+        F.sum("transaction_volume").cast(VOLUME).alias("transaction_volume"),
+        F.count("card_id").alias("active_cards"),
+        F.max("last_txn_in_month").alias("last_txn_in_month"),
+    )
+
+
+def monthly_activity(qt: DataFrame) -> DataFrame:
+    """Per company and calendar month: count, volume, distinct cards and last date."""
+    return company_months(card_months(qt))
+
+
 def activated_cards(qt: DataFrame) -> DataFrame:
     """Per company: distinct cards ever used in a qualifying transaction (repeated rows do not matter)."""
     return qt.groupBy("company_id").agg(F.count_distinct("card_id").alias("activated_cards"))
@@ -75,14 +94,15 @@ ENGAGEMENT_COLUMNS = [
 ]
 
 
-def monthly_engagement(companies: DataFrame, qt: DataFrame) -> DataFrame:
+def monthly_engagement(companies: DataFrame, cards: DataFrame) -> DataFrame:
     """High, Medium or Low Engagement per company row and month; first matching rule wins.
 
+    ``cards`` is the table of ``card_months``.
     High: transactions >= peer average and utilisation > 0.70.
     Low: transactions < 0.5 x peer average or utilisation < 0.40.
     """
-    activity = monthly_activity(qt)
-    util = card_utilization(companies, activity, activated_cards(qt))
+    activity = company_months(cards)
+    util = card_utilization(companies, activity, activated_cards(cards))
     peers = F.broadcast(monthly_peer_average(activity))
     rows = util.join(peers, "period_date", "left")
     t = F.col("transactions")
@@ -106,24 +126,22 @@ def engagement_mix(engagement: DataFrame) -> DataFrame:
 def engagement_label_transitions(engagement: DataFrame) -> DataFrame:
     """Counts of (label this month -> label next calendar month) pairs per company.
 
-    A self-join of the distinct labelled company-months on ``company_id`` and
-    the next month; months without a row break the chain.
+    The window walks one company's labelled months; months without a row
+    break the chain.
     """
     labels = (
         engagement.where(F.col("company_id").isNotNull())
         .select("company_id", "period_date", "engagement_label")
         .distinct()
     )
-    cur = labels.select(
-        "company_id",
-        F.add_months("period_date", 1).alias("next_period"),
+    own = Window.partitionBy("company_id").orderBy("period_date")
+    follows = F.lead("period_date").over(own) == F.add_months("period_date", 1)
+    pairs = labels.select(
         F.col("engagement_label").alias("from_label"),
-    )
-    nxt = labels.select(
-        "company_id", F.col("period_date").alias("next_period"), F.col("engagement_label").alias("to_label")
+        F.when(follows, F.lead("engagement_label").over(own)).alias("to_label"),
     )
     return (
-        cur.join(nxt, ["company_id", "next_period"])
+        pairs.where(F.col("to_label").isNotNull())
         .groupBy("from_label", "to_label")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )

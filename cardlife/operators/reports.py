@@ -46,6 +46,41 @@ def monthly_business_health(qt: DataFrame) -> DataFrame:
     )
 
 
+def active_company_movements(days: DataFrame) -> DataFrame:
+    """Per calendar month: active companies, split into new, continuing and returning ones, and those lapsed.
+
+    ``continuing`` companies were active in the month before too, ``returning`` ones only earlier;
+    ``lapsed`` ones were active in the month before but not in this one. Months without active
+    companies between the first and the last have a row. ``days`` holds qualifying
+    ``(company_id, transaction_date)``; repeats and null companies don't count.
+    """
+    months = days.where(F.col("company_id").isNotNull())
+    months = months.select("company_id", month_start("transaction_date").alias("period_date")).distinct()
+    own = Window.partitionBy("company_id").orderBy("period_date")
+    seen = months.select(
+        "period_date",
+        F.months_between("period_date", F.lag("period_date").over(own)).alias("_since"),
+        F.months_between(F.lead("period_date").over(own), "period_date").alias("_until"),
+    )
+    counts = seen.groupBy("period_date").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count_if(F.col("_since").isNull()).alias("new"),
+        F.count_if(F.col("_since") == 1).alias("continuing"),
+        F.count_if(F.col("_since") > 1).alias("returning"),
+        F.count_if(F.coalesce(F.col("_until") > 1, F.lit(True))).alias("_last"),
+    )
+    # one row per month from here on; each also stands for the empty months after it
+    ordered = Window.orderBy("period_date")
+    end = F.coalesce(F.add_months(F.lead("period_date").over(ordered), -1), F.col("period_date"))
+    spans = counts.withColumn("_end", end)
+    filled = spans.withColumn("_month", F.explode(F.sequence("period_date", "_end", F.expr("INTERVAL 1 MONTH"))))
+    figures = ("active", "new", "continuing", "returning", "_last")
+    here = F.col("_month") == F.col("period_date")
+    filled = filled.select(F.col("_month").alias("period_date"), *[F.when(here, F.col(c)).otherwise(0).alias(c) for c in figures])
+    lapsed = F.coalesce(F.lag("_last").over(ordered), F.lit(0)).cast(LongType())
+    return filled.withColumn("lapsed", lapsed).drop("_last")
+
+
 def currency_exposure(qt: DataFrame) -> DataFrame:
     """Per month and currency: transactions and unconverted volume."""
     return qt.groupBy(month_start("transaction_date").alias("period_date"), "currency").agg(

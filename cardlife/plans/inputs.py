@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlife.functions.columns import parse_decimal
-from cardlife.operators import cleaning, features, scope
+from cardlife.operators import cleaning, engagement, features, scope
+from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS
 from cardlife.session import new_work_dir
 from cardlife.sources.raw import read_raw_table
 from cardlife.sources.sinks import materialize
@@ -93,6 +94,13 @@ class Inputs:
         """Qualifying rows of the trimmed transactions."""
         return self._clean_where(scope.before_date("transaction_date", self.trim_month) & self._raw_qualifies())
 
+    @cached_property
+    def qualifying_with_source(self) -> DataFrame:
+        """``qualifying`` plus ``source_hash`` of the raw row, in which equal clean rows differ."""
+        rule = scope.before_date("transaction_date", self.trim_month) & self._raw_qualifies()
+        raw = cleaning.drop_exact_duplicates(self.raw("transactions_raw").where(rule), TRANSACTION_SOURCE_COLUMNS)
+        return cleaning.convert_transactions(raw.withColumn("source_hash", F.xxhash64(*TRANSACTION_SOURCE_COLUMNS)))
+
     @cached_property
     def qualifying_all(self) -> DataFrame:
         """Qualifying rows of all clean transactions with a date (no month dropped)."""
@@ -152,6 +160,24 @@ class Inputs:
         folder = new_work_dir(self.spark, "features")
         return materialize(self.feature_base, f"{folder}/features")
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, f"{new_work_dir(self.spark, name)}/{name}")
+
+    @cached_property
+    def stored_card_months(self) -> DataFrame:
+        """``engagement.card_months`` written once, for activity, used cards and peer averages."""
+        return self._stored(engagement.card_months(self.qualifying), "card_months")
+
+    @cached_property
+    def stored_active_days(self) -> DataFrame:
+        """``active_days`` written once, for reports that read them in several branches."""
+        return self._stored(self.active_days, "active_days")
+
+    @cached_property
+    def stored_daily(self) -> DataFrame:
+        """``daily`` written once, for reports on both the days and the features made from them."""
+        return self._stored(self.daily, "daily")
+
     @cached_property
     def stored_lifecycle_features(self) -> DataFrame:
         return self.stored_features.select(*features.LIFECYCLE_COLUMNS)

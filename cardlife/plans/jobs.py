@@ -17,7 +17,7 @@ from cardlife.operators import cards as card_ops
 from cardlife.plans import refresh
 from cardlife.plans.inputs import Inputs
 from cardlife.schemas import RAW_KEYS, TRANSACTION_SOURCE_COLUMNS
-from cardlife.session import new_work_dir
+from cardlife.session import lasting_root, new_work_dir
 from cardlife.sources.raw import RAW_TABLES
 from cardlife.sources.sinks import materialize, register_views
 
@@ -25,13 +25,19 @@ from cardlife.sources.sinks import materialize, register_views
 
 
 def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Store the four raw tables unchanged; one row per table with the rows stored."""
+    """Store the four raw tables unchanged; one row per table with the rows stored.
+
+    A stored table whose row count differs from its input's is an error.
+    """
     inputs = Inputs(spark, root)
     out = new_work_dir(spark, "raw")
     counts = []
     for name in RAW_TABLES:
         stored = materialize(inputs.raw(name), f"{out}/{name}")
-        counts.append((name, stored.count()))
+        rows, read = stored.count(), inputs.raw(name).count()
+        if rows != read:
+            raise RuntimeError(f"{name}: stored {rows} rows of {read}")
+        counts.append((name, rows))
     schema = StructType([StructField("table_name", StringType()), StructField("rows", LongType())])
     return spark.createDataFrame(counts, schema)
 
@@ -194,9 +200,9 @@ def activated_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def card_utilization(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    qt = inputs.qualifying
+    cards = inputs.stored_card_months
     rows = engagement.card_utilization(
-        inputs.companies, engagement.monthly_activity(qt), engagement.activated_cards(qt)
+        inputs.companies, engagement.company_months(cards), engagement.activated_cards(cards)
     )
     return rows.select(
         "period_date", "company_id", "company_name", "active_cards", "activated_cards", "card_utilization"
@@ -209,27 +215,27 @@ def monthly_peer_average(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    df = engagement.monthly_engagement(inputs.companies, inputs.qualifying)
+    df = engagement.monthly_engagement(inputs.companies, inputs.stored_card_months)
     register_views(spark, {"company_month_engagement": df})
     return df
 
 
 def engagement_mix(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return engagement.engagement_mix(engagement.monthly_engagement(inputs.companies, inputs.qualifying))
+    return engagement.engagement_mix(engagement.monthly_engagement(inputs.companies, inputs.stored_card_months))
 
 
 def engagement_label_transitions(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     return engagement.engagement_label_transitions(
-        engagement.monthly_engagement(inputs.companies, inputs.qualifying)
+        engagement.monthly_engagement(inputs.companies, inputs.stored_card_months)
     )
 
 
 def engagement_streaks(spark: SparkSession, root: str) -> DataFrame:
     """How long each company stays in one engagement label, month after month."""
     inputs = Inputs(spark, root)
-    return engagement.engagement_streaks(engagement.monthly_engagement(inputs.companies, inputs.qualifying))
+    return engagement.engagement_streaks(engagement.monthly_engagement(inputs.companies, inputs.stored_card_months))
 
 
 # ---------------------------------------------------------------- audits
@@ -395,7 +401,9 @@ def retained_cohort_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def cohort_lifetime_averages(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return cohorts.cohort_lifetime_averages(inputs.daily, inputs.churn_features)
+    daily = inputs.stored_daily
+    rows = features.feature_base(inputs.companies, daily, inputs.as_of).select(*features.CHURN_COLUMNS)
+    return cohorts.cohort_lifetime_averages(daily, rows)
 
 
 def cohort_early_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -427,17 +435,22 @@ def monthly_business_health(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_business_health(Inputs(spark, root).qualifying)
 
 
+def active_company_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Why the number of active companies changed from month to month."""
+    return reports.active_company_movements(Inputs(spark, root).active_days)
+
+
 def currency_exposure(spark: SparkSession, root: str) -> DataFrame:
     return reports.currency_exposure(Inputs(spark, root).qualifying)
 
 
 def activation_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return reports.activation_cohort_retention(Inputs(spark, root).active_days)
+    return reports.activation_cohort_retention(Inputs(spark, root).stored_active_days)
 
 
 def monthly_churn_history(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    return reports.monthly_churn_history(inputs.companies, inputs.active_days, inputs.as_of)
+    return reports.monthly_churn_history(inputs.companies, inputs.stored_active_days, inputs.as_of)
 
 
 def retention_survival_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -468,7 +481,7 @@ def company_360(spark: SparkSession, root: str) -> DataFrame:
     return reports.company_360(
         feats,
         support.tickets_through(inputs.tickets),
-        engagement.monthly_engagement(inputs.companies, inputs.qualifying),
+        engagement.monthly_engagement(inputs.companies, inputs.stored_card_months),
         risk.early_risk(feats, risk.retained_benchmark(feats)),
     )
 
@@ -511,7 +524,7 @@ def approx_top_merchants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_transactions_by_company(spark: SparkSession, root: str) -> DataFrame:
-    return approx.stratified_sample(Inputs(spark, root).qualifying, "company_id")
+    return approx.stratified_sample(Inputs(spark, root).qualifying_with_source, "company_id").drop("source_hash")
 
 
 # ---------------------------------------------------------------- upserts
@@ -559,5 +572,8 @@ def company_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Raw tables to early-risk labels, every intermediate table written under a new folder."""
-    return refresh.churn_refresh(spark, root, new_work_dir(spark, "refresh"))
+    """Raw tables to early-risk labels, every intermediate table written.
+
+    A run over the same files that was stopped part-way is resumed; a finished one is not reused.
+    """
+    return refresh.churn_refresh(spark, root, refresh.run_folder(spark, root, lasting_root(spark)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cardlife.operators import cleaning, engagement, features, quality, risk, scope, support
-from cardlife.sources.raw import read_raw_table
+from cardlife.sources.raw import RAW_TABLES, raw_path, read_raw_table
 
 STAGES = [
     "clean_companies",
@@ -32,6 +32,7 @@ STAGES = [
     "lifecycle_features",
     "retained_benchmark",
     "early_risk",
+    "card_months",
     "company_month_engagement",
     "support_tickets_report",
 ]
@@ -53,6 +54,21 @@ def _stage(spark: SparkSession, out: str, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_folder(spark: SparkSession, root: str, base: str) -> str:
+    """Where to run a refresh of ``root`` below ``base``: its unfinished run's folder, or else a new one.
+
+    Runs belong together if they read the same files by path, size and time of change. Only one
+    may be at work at a time.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = files.load([raw_path(root, name) for name in RAW_TABLES])
+    mark = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))).first()[0]
+    run = 0
+    while _done(spark, f"{base}/refresh-{mark}/{run}/{STAGES[-1]}"):
+        run += 1
+    return f"{base}/refresh-{mark}/{run}"
+
+
 def churn_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Run (or resume) every stage; returns the stored early-risk table."""
 
@@ -113,6 +129,7 @@ def churn_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     feats = _stage(spark, out, "lifecycle_features", lifecycle)
     bench = _stage(spark, out, "retained_benchmark", lambda: risk.retained_benchmark(feats))
     labels = _stage(spark, out, "early_risk", lambda: risk.early_risk(feats, bench))
-    _stage(spark, out, "company_month_engagement", lambda: engagement.monthly_engagement(companies, qt))
+    used = _stage(spark, out, "card_months", lambda: engagement.card_months(qt))
+    _stage(spark, out, "company_month_engagement", lambda: engagement.monthly_engagement(companies, used))
     _stage(spark, out, "support_tickets_report", lambda: support.tickets_through(tickets))
     return labels

@@ -50,6 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir`` itself, which later sessions find again.
+
+    Without that setting, ``checkpoint_root``, which lasts as long as the session.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")

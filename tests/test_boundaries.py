@@ -160,7 +160,7 @@ def test_engagement_thresholds_on_rounded_utilization(spark):
         rows += [(f"{co}h{i}", co, D(2024, 2, 3), "1", "success", "purchase", f"{co}{i}") for i in range(100)]
         rows += [(f"{co}j{i}", co, D(2024, 1, 3), "1", "success", "purchase", f"{co}{i}") for i in range(used)]
     comp = companies(spark, [(c, c, D(2023, 1, 1)) for c in "ABCD"])
-    out = engagement.monthly_engagement(comp, cleaning.clean_transactions(txns(spark, rows)))
+    out = engagement.monthly_engagement(comp, engagement.card_months(cleaning.clean_transactions(txns(spark, rows))))
     jan = {r.company_id: (r.card_utilization, r.engagement_label) for r in out.where(F.col("period_date") == D(2024, 1, 1)).collect()}
     # the January peer average is 55; only companies at or above it can be high
     assert jan["A"] == (Decimal("0.71"), "High Engagement")
