@@ -1,7 +1,7 @@
-"""Line dedup: runs of lines that the corpus repeats are kept once.
+"""Line dedup: runs of two and more lines that the corpus repeats are kept once.
 
-Texts are cut into chunks of lines where a rolling hash over the last lines says so. As only
-those lines decide, a passage gets the same chunks wherever it stands, once past its first cut.
+Every filled line makes a chunk with the next filled one. The chunks of a passage are then the same
+wherever it stands, and together they cover all of it, however short it is.
 """
 
 from __future__ import annotations
@@ -15,33 +15,22 @@ from pyspark.sql import functions as F
 
 from cardlife.llm.lines import find_lines
 from cardlife.llm.tables import read_table, store
-from cardlife.llm.words import mix, slices, span_hashes
+from cardlife.llm.words import slices, span_hashes
 
-#: Lines that decide on a cut after them, and one cut in how many places.
-ROLLING_LINES = 2
-CHUNK_LINES = 4
 CHUNKS = "doc_id bigint, key bigint, first int, n int"
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def line_chunks(docs: DataFrame, every: int = CHUNK_LINES) -> DataFrame:
-    """Chunks with two filled lines or more: ``doc_id``, hash of the bytes, first line and line count."""
+def line_chunks(docs: DataFrame) -> DataFrame:
+    """Each two filled lines in a row, with blank ones between: ``doc_id``, hash of the bytes, first line and line count."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in slices(batch.column(1)):
                 lines = find_lines(batch.column(1)[first:last])
-                n = len(lines.text)
-                rolling = lines.hashes.copy()
-                for back in range(1, ROLLING_LINES):
-                    earlier = np.concatenate([np.zeros(min(back, n), np.uint64), lines.hashes[:-back]])[:n]
-                    rolling += np.where(lines.number >= back, earlier * (_ODD + np.uint64(2 * back)), np.uint64(0))
-                ends_text = np.append(lines.text[1:] != lines.text[:-1], True)[:n]
-                stops = np.flatnonzero((mix(rolling) % np.uint64(every) == 0) | ends_text)
-                starts = np.concatenate([[0], stops[:-1] + 1])[: len(stops)]
-                filled = np.concatenate([[0], np.cumsum(lines.n_words > 0)])
-                several = filled[stops + 1] - filled[starts] >= 2
-                starts, stops = starts[several], stops[several]
+                filled = np.flatnonzero(lines.n_words > 0)
+                starts, stops = filled[:-1], filled[1:]
+                together = lines.text[starts] == lines.text[stops]
+                starts, stops = starts[together], stops[together]
                 keys = span_hashes(lines.words.buffer, lines.starts[starts], lines.ends[stops])
                 columns = [
                     batch.column(0)[first:last].take(pa.array(lines.text[starts])),
@@ -77,9 +66,9 @@ def _cut_lines(text: str, repeats: list[dict]) -> tuple[str, int]:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated chunks taken out of ``text``, and ``n_removed``, the lines that went.
 
-    Of equal chunks the one in the lowest ``doc_id``, and there the first, stays; the bytes are
-    compared before anything is removed. Single repeated lines stay. All rows stay, also those
-    left without text; null texts stay null. ``doc_id`` must be unique. Other columns are kept as
+    Of equal chunks the one in the lowest ``doc_id``, and there the first, counts as the original;
+    the bytes are compared before anything is removed. A line that goes always stays in its first
+    place. Single repeated lines stay. All rows stay, also those left without text; null texts stay null. ``doc_id`` must be unique. Other columns are kept as
     they are; one named ``n_removed`` is replaced.
     """
     docs = docs.drop("n_removed")
@@ -91,7 +80,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     kept = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "chunks")
     kept = kept.mapInArrow(_read_chunks, "key bigint, kept string")
-    copies = chunks.join(firsts.select("key", "at"), "key").where(place != F.col("at"))
+    apart = (F.col("doc_id") != F.col("at.doc_id")) | (F.col("first") >= F.col("at.first") + F.col("at.n"))
+    copies = chunks.join(firsts.select("key", "at"), "key").where(apart)
     repeats = copies.join(kept, "key").groupBy("doc_id").agg(F.collect_list(F.struct("first", "n", "kept")).alias("repeats"))
 
     names = docs.columns
