@@ -7,6 +7,7 @@ first piece. Each task then offers its pieces to a fixed number of open bins.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -78,7 +79,32 @@ def _encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(_definition(path), encoding="utf-8") as f:
+        added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+
+def _definition(path: str) -> str:
+    """The full tokenizer definition that lies beside the rank file ``path``."""
+    return f"{os.path.splitext(path)[0]}.json"
+
+
+@cache
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(_definition(path))
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """Ids of ``text``; added tokens written out in it get their own ids.
+
+    The fast encoder gives up on very long runs of white space; ``tokenizers`` takes those texts.
+    """
+    try:
+        return _encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -87,18 +113,16 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS)
     ``ids`` holds little-endian unsigned 32-bit token ids; each text ends with ``END_OF_TEXT``.
     Only texts above ``capacity`` are cut; then all pieces but the first are full. A null text
     is an empty one and gives one piece of one token. ``vocabulary`` is a rank file that every
-    executor can open.
+    executor can open, with the tokenizer definition (``.json``) beside it.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(vocabulary)
         names = ["doc_id", "piece", "start", "length", "ids"]
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                ids = np.append(ids, END_OF_TEXT).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", vocabulary), END_OF_TEXT).astype("<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
