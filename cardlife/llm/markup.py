@@ -7,12 +7,15 @@ import re
 from dataclasses import dataclass
 from functools import lru_cache
 
-#: Elements that never hold running text.
-UNREAD = "script|style|title|noscript|template|textarea|select|svg|math|iframe|object"
+#: Elements that never hold running text, besides scripts and styles. One without an end tag is
+#: read like any other, so that the rest of the page stays.
+UNREAD = frozenset("title noscript template textarea select svg iframe object".split())
 #: Elements inside a line of text: they don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark meter q ruby rt rp s "
-    "samp small span strike strong sub sup time tt u var wbr".split()
+    "samp small span strike strong sub sup time tt u var wbr "
+    "math maction annotation annotation-xml menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtext mtr munder munderover semantics".split()
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -28,10 +31,11 @@ _ENDS = {
 }
 _ENDS_PARAGRAPH = {"p"}
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)>|<[!?][^>]*+>""",
     re.DOTALL | re.IGNORECASE,
 )
+_END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.IGNORECASE) for tag in UNREAD}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -75,7 +79,9 @@ def read_blocks(page: str) -> list[Block]:
         link_start = 0 if link_start >= 0 else -1
 
     at = 0
-    for found in _TAG.finditer(page):
+    unended: set[str] = set()
+    tags = _TAG.finditer(page)
+    while found := next(tags, None):
         if found.start() > at:
             parts.append(page[at : found.start()])
             size += found.start() - at
@@ -84,8 +90,15 @@ def read_blocks(page: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag == "br":
+        if tag in ("br", "mtd"):
             parts.append(" ")
+        elif tag in UNREAD:
+            if not found[2] and not found[4].endswith("/") and tag not in unended:
+                if end := _END_TAGS[tag].search(page, at):
+                    at = end.end()
+                    tags = _TAG.finditer(page, at)
+                else:
+                    unended.add(tag)
         elif tag == "a":
             if found[2]:
                 linked += size - link_start if link_start >= 0 else 0
