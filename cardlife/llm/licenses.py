@@ -34,34 +34,33 @@ def _bands(shingles: np.ndarray) -> list[tuple[int, int]]:
     return list(enumerate(mixed.tolist()))
 
 
-def _shingles(hashes: np.ndarray) -> np.ndarray:
-    return window_hashes(hashes, min(SHINGLE_WORDS, len(hashes))) if len(hashes) else hashes
-
-
 class LicenseIndex:
-    """Templates by the bands of their signatures."""
-
-    def __init__(self, templates: list[tuple[str, str]]):
-        words = find_words(pa.array([text for _, text in templates], pa.string()), ALPHANUMERIC)
-        hashes = words.hashes(lower=True)
-        spans = zip(words.bounds, words.bounds[1:], strict=False)
-        found = [(name, np.unique(_shingles(hashes[a:b]))) for (name, _), (a, b) in zip(templates, spans, strict=True)]
-        found = [(name, s) for name, s in found if len(s)]
+    """Templates with shingles of ``width`` words, by the bands of their signatures."""
+
+    def __init__(self, templates: list[tuple[str, np.ndarray]], width: int):
+        self.width = width
+        found = [(name, np.unique(window_hashes(hashes, width))) for name, hashes in templates]
         self.names, self.sets = [n for n, _ in found], [s for _, s in found]
-        self.known = np.unique(np.concatenate(self.sets)) if found else np.empty(0, np.uint64)
+        self.known = np.unique(np.concatenate(self.sets))
         self.sizes = sorted({len(s) for s in self.sets})
         self.by_band: dict[tuple[int, tuple[int, int]], list[int]] = defaultdict(list)
         for k, s in enumerate(self.sets):
             for band in _bands(s):
                 self.by_band[len(s), band].append(k)
 
+    def candidates(self, hashes: np.ndarray) -> np.ndarray:
+        """Places in a row of word hashes where a shingle of any template begins."""
+        shingles = window_hashes(hashes, self.width)
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        return np.flatnonzero(self.known[at] == shingles)
+
     def search(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """``(template, first shingle, last shingle, share contained)`` for each notice in a text.
 
         A window can only match if it has a template's shingle, so windows are laid around those;
         the others need no signature.
         """
-        if not len(self.known) or not len(shingles):
+        if not len(shingles):
             return
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         hits = np.flatnonzero(self.known[at] == shingles)
@@ -82,13 +81,23 @@ class LicenseIndex:
             yield k, first, last, share
 
 
+def license_indexes(templates: list[tuple[str, str]]) -> list[LicenseIndex]:
+    """An index for each shingle width: templates of fewer than ``SHINGLE_WORDS`` words are one shingle."""
+    words = find_words(pa.array([text for _, text in templates], pa.string()), ALPHANUMERIC)
+    hashes = words.hashes(lower=True)
+    by_width: dict[int, list[tuple[str, np.ndarray]]] = defaultdict(list)
+    for (name, _), a, b in zip(templates, words.bounds[:-1], words.bounds[1:], strict=True):
+        by_width[min(SHINGLE_WORDS, int(b - a))].append((name, hashes[a:b]))
+    return [LicenseIndex(group, width) for width, group in sorted(by_width.items()) if width]
+
+
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFrame:
     """License notices in every text: ``doc_id, license, start, end`` (characters), ``contained``.
 
     Words are compared without letter case and punctuation. Of notices that overlap, the one with
     most shingles found stays, ties by license id. Null and empty texts have none.
     """
-    index = LicenseIndex(templates)
+    indexes = license_indexes(templates)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,24 +105,22 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFram
             for begin, end in slices(batch.column(1)):
                 words = find_words(batch.column(1)[begin:end], ALPHANUMERIC)
                 hashes = words.hashes(lower=True)
-                shingles = window_hashes(hashes, SHINGLE_WORDS)
-                at = np.minimum(np.searchsorted(index.known, shingles), max(len(index.known) - 1, 0))
-                hits = np.flatnonzero(index.known[at] == shingles) if len(index.known) else at[:0]
-                texts = np.unique(np.searchsorted(words.bounds, hits, side="right") - 1)
-                short = np.flatnonzero((words.counts() > 0) & (words.counts() < SHINGLE_WORDS))
-                for d in np.union1d(texts, short).tolist():
+                hits = np.concatenate([np.empty(0, np.int64), *(index.candidates(hashes) for index in indexes)])
+                for d in np.unique(np.searchsorted(words.bounds, hits, side="right") - 1).tolist():
                     a, b = words.bounds[d], words.bounds[d + 1]
                     doc_id, taken = batch.column(0)[begin + d].as_py(), []
-                    found = index.search(_shingles(hashes[a:b]))
-                    ranked = sorted(found, key=lambda m: (-m[3] * len(index.sets[m[0]]), index.names[m[0]], m[1]))
-                    for k, first, last, share in ranked:
-                        last = min(last + SHINGLE_WORDS, b - a)
+                    found = [
+                        (-share * len(index.sets[k]), index.names[k], first, last + index.width, share)
+                        for index in indexes
+                        for k, first, last, share in index.search(window_hashes(hashes[a:b], index.width))
+                    ]
+                    for _, name, first, last, share in sorted(found):
                         if all(last <= x or first >= y for x, y in taken):
                             taken.append((first, last))
                             text = words.buffer[words.offsets[d] : words.ends[a + last - 1]]
                             before = np.cumsum((text & 0xC0) != 0x80)
                             start = int(before[words.starts[a + first] - words.offsets[d]]) - 1
-                            rows.append((doc_id, index.names[k], start, int(before[-1]), share))
+                            rows.append((doc_id, name, start, int(before[-1]), share))
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
             types = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.float64()]
             names = [c.split()[0] for c in MATCHES.split(", ")]
