@@ -66,6 +66,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for text, removed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            if not removed:
+                texts.append(text)
+                continue
             cuts = [0, *(x for r in removed for x in (r["start"], r["end"])), len(text)]
             texts.append("".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
         columns = [batch.column(0), pa.array(texts, pa.string()), batch.column(2)]
@@ -73,13 +76,17 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Documents that have ``passages``: the text without them, and ``removed`` with the original offsets."""
+    """Every document: the text without its ``passages``, and ``removed`` with their original offsets.
+
+    Where nothing was cut, ``removed`` is empty and the text stays as it is, also a null one.
+    """
     spans = F.sort_array(F.collect_list(F.struct("start", "end", "n_words", "first_doc_id"))).alias("removed")
-    found = docs.select("doc_id", "text").join(passages.groupBy("doc_id").agg(spans), "doc_id")
+    found = docs.select("doc_id", "text").join(passages.groupBy("doc_id").agg(spans), "doc_id", "left")
+    found = found.withColumn("removed", F.coalesce("removed", F.array().cast(found.schema["removed"].dataType)))
     return found.mapInArrow(_remove, found.schema)
 
 
-def documents_with_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Every document that repeats a passage of an earlier one, cleaned, with what was removed."""
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that an earlier one has, with what was removed."""
     docs = read_table(spark, root, "documents")
     return remove_passages(docs, repeated_passages(docs))
