@@ -65,7 +65,7 @@ def index_documents(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Data
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(segments, INDEX)
 
 
-def item_windows(items: list[tuple[str, str]], width: int = WINDOW_WORDS) -> list[tuple[np.ndarray, np.ndarray]]:
+def item_windows(items: list[tuple[str | None, str]], width: int = WINDOW_WORDS) -> list[tuple[np.ndarray, np.ndarray]]:
     """Distinct windows of the items' words, by length: term hashes (one row each) and item numbers.
 
     An item shorter than ``width``, but not empty, is one window of its own length. A window that
@@ -155,7 +155,7 @@ def _covered(firsts: np.ndarray, width: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(firsts[new].tolist(), lasts[np.append(new[1:], len(lasts)) - 1].tolist(), strict=True))
 
 
-def search_index(index: DataFrame, items: list[tuple[str, str]], proximity: bool = True) -> DataFrame:
+def search_index(index: DataFrame, items: list[tuple[str | None, str]], proximity: bool = True) -> DataFrame:
     """Matches of one block of items in each indexed document, also in those without any.
 
     ``spans`` are runs of matched words (last excluded), ``items`` the ids of items with an exact
@@ -184,13 +184,15 @@ def search_index(index: DataFrame, items: list[tuple[str, str]], proximity: bool
                     owner = np.concatenate([np.full(len(at), o) for at, _, o in exact])
                     docs = np.searchsorted(begins, firsts, side="right") - 1
                     for d, o in set(zip(docs.tolist(), owner.tolist(), strict=True)):
-                        hits.setdefault(d, set()).add(names[o])
+                        if names[o] is not None:
+                            hits.setdefault(d, set()).add(names[o])
                     for a, b in _covered(firsts, widths):
                         d = int(np.searchsorted(begins, a, side="right")) - 1
                         spans.setdefault(d, []).append({"first": a - int(begins[d]), "last": b - int(begins[d])})
                 close: dict[int, set[str]] = {}
                 for d, o in near:
-                    close.setdefault(d, set()).add(names[o])
+                    if names[o] is not None:
+                        close.setdefault(d, set()).add(names[o])
                 n = range(len(begins))
                 columns = [
                     pa.array(row["doc_ids"], pa.int64(), from_pandas=True),
@@ -210,10 +212,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES
     A document word inside any occurrence of a window is hit. Items are searched in blocks of
     about ``block_bytes``, whatever their number; matches of the blocks are merged by document.
     Null texts and items without words match nothing. An item id may repeat; its texts then count
-    as one item.
+    as one item. Words of an item without an id are hit like others; only the lists of ids lack it.
     """
     items = items.select(F.col("item_id").cast("string"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    items = items.where(F.col("item_id").isNotNull())
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
     index = store(index_documents(docs), "index")
