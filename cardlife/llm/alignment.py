@@ -13,7 +13,9 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,13 @@ from cardlife.llm.tables import read_table, store
 FIRST_TOKENIZER = "byte_bpe_50k.json"
 SECOND_TOKENIZER = "piece_bpe_32k.model"
 #: A space that always begins a token of both: letters, digits or ASCII signs stand on both sides.
-UNIT_BREAK = re.compile(r"(?<=[\w!-/:-@\[-`{-~]) (?=[\w!-~])")
+UNIT_BREAK = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
 #: Units whose documents are written together as one block; one longer document is a block of its own.
-BLOCK_UNITS = 1 << 20
-#: Encoded units that a Python worker keeps from one block for the next.
-_KEPT_UNITS = 1 << 17
+BLOCK_UNITS = 1 << 19
+#: Units that change no neighbour's tokens, as they begin and end like the inner ones of a text.
+_JOINED = re.compile(r"[\w!-~](?s:.*[\w!-~])?")
+#: Characters that are encoded at once.
+_TEXT = 1 << 18
 
 BLOCKS = (
     "block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, "
@@ -41,15 +45,16 @@ ALIGNED = (
 )
 
 
-class Unit:
-    """The aligned tokens of one unit: groups as ids of both sides, and the id pairs that they link."""
+@dataclass
+class Aligned:
+    """Aligned tokens of some units: how many of each side, their groups, and the id pairs that these link."""
 
-    __slots__ = ("n_a", "n_b", "n_groups", "groups", "pairs")
-
-    def __init__(self, groups: list[tuple[list[int], list[int]]]):
-        self.n_a, self.n_b, self.n_groups = sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups)
-        self.groups = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        self.pairs = [a << 32 | b for ours, theirs in groups for a in ours for b in theirs]
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_pairs: np.ndarray
+    pairs: np.ndarray
+    groups: list[str]
 
 
 @cache
@@ -81,53 +86,87 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)
         ]
-        self.kept: dict[str, Unit | None] = {}
-
-    def align(self, units: list[str]) -> list[Unit | None]:
-        """Each of ``units`` behind a space; None where a tokenizer doesn't give back the same bytes."""
-        ours = self.first.encode_batch([f" {u}" for u in units], add_special_tokens=False)
-        theirs = self.second.encode(units, return_type="proto", num_threads=1)
-        return [self._aligned(f" {u}", a, b.pieces) for u, a, b in zip(units, ours, theirs, strict=True)]
-
-    def _aligned(self, text: str, ours, theirs) -> Unit | None:
-        whole, ids_a, ids_b = text.encode(), ours.ids, [p.id for p in theirs]
-        bytes_a, bytes_b = [self.first_bytes[i] for i in ids_a], [self.second_bytes[i] for i in ids_b]
+        self.decimals = [str(i) for i in range(max(size, len(pieces)))]
+
+    def align(self, units: list[str]) -> tuple[list[int], list[Aligned]]:
+        """Each of ``units`` behind a space, in parts; the list holds how their places are ordered there.
+
+        Units that may meet others without changing their tokens are encoded together. Those of
+        which a tokenizer doesn't give back the same bytes are missing.
+        """
+        together, alone, size = [[]], [], 0
+        for place, unit in enumerate(units):
+            if not _JOINED.fullmatch(unit):
+                alone.append([place])
+                continue
+            if size > _TEXT:
+                together, size = [*together, []], 0
+            together[-1].append(place)
+            size += len(unit)
+        order, parts = [], []
+        waiting = [*alone, *together]
+        while waiting:
+            places = waiting.pop()
+            aligned = self._aligned([units[i] for i in places]) if places else None
+            if aligned:
+                order += places
+                parts.append(aligned)
+            elif len(places) > 1:
+                waiting += [places[: len(places) // 2], places[len(places) // 2 :]]
+        return order, parts
+
+    def _aligned(self, units: list[str]) -> Aligned | None:
+        text = f" {' '.join(units)}"
+        whole = text.encode()
+        ours = self.first.encode(text, add_special_tokens=False)
+        theirs = self.second.encode(text[1:], return_type="proto", num_threads=1).pieces
+        ids_a, ids_b = np.array(ours.ids), np.array([p.id for p in theirs])
+        bytes_a, bytes_b = [self.first_bytes[i] for i in ids_a.tolist()], [self.second_bytes[i] for i in ids_b.tolist()]
         if b"".join(bytes_a) != whole or b"".join(bytes_b) != whole:
             return None
-        spans = ours.offsets
+        spans = np.fromiter(chain.from_iterable(ours.offsets), np.int64, 2 * len(ids_a)).reshape(-1, 2)
         if len(whole) > len(text):
-            at = np.concatenate([[0], np.cumsum([len(c.encode()) for c in text])]).tolist()
-            spans = [(at[a], at[b]) for a, b in spans]
-        ends_a = token_ends(spans, bytes_a)
+            begins = np.flatnonzero((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80)
+            spans = np.append(begins, len(whole))[spans]
+        ends_a = token_ends(spans[:, 0], spans[:, 1], bytes_a)
         # the second tokenizer adds the space in front itself and doesn't count it
-        ends_b = token_ends([(p.begin + 1, p.end + 1) for p in theirs], bytes_b)
-        both = set(ends_a).intersection(ends_b)
-        return Unit(list(zip(_cut(ids_a, ends_a, both), _cut(ids_b, ends_b, both), strict=True)))
-
-
-def token_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """The byte at which each token ends.
+        ends_b = token_ends(*(np.array([getattr(p, k) for p in theirs]) + 1 for k in ("begin", "end")), bytes_b)
+        unit_ends = np.cumsum([len(u.encode()) + 1 for u in units])
+        return self._grouped(ids_a, ends_a, ids_b, ends_b, unit_ends)
+
+    def _grouped(self, ids_a, ends_a, ids_b, ends_b, unit_ends: np.ndarray) -> Aligned:
+        both = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        unit, n = np.searchsorted(unit_ends, both), len(unit_ends)
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        # each token of the first meets all of the second in its group
+        partners = in_b[group_a]
+        begin_b = (np.cumsum(in_b) - in_b)[group_a]
+        step = np.arange(partners.sum()) - np.repeat(np.cumsum(partners) - partners, partners)
+        pairs = np.repeat(ids_a, partners) << 32 | ids_b[np.repeat(begin_b, partners) + step]
+        n_pairs = np.bincount(unit, in_a * in_b, n).astype(np.int64)
+
+        last_a, last_b = np.diff(group_a, append=-1) != 0, np.diff(group_b, append=-1) != 0
+        last_in_unit = last_b & np.isin(ends_b, unit_ends)
+        behind = np.concatenate([last_a * 1, last_b * 2 + last_in_unit])
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        shown = map(self.decimals.__getitem__, np.concatenate([ids_a, ids_b])[order].tolist())
+        marks = map(",|;\n".__getitem__, behind[order].tolist())
+        groups = "".join(chain.from_iterable(zip(shown, marks, strict=True))).split("\n")[:-1]
+        n_a, n_b = np.bincount(unit[group_a], minlength=n), np.bincount(unit[group_b], minlength=n)
+        return Aligned(n_a, n_b, np.bincount(unit, minlength=n), n_pairs, pairs, groups)
+
+
+def token_ends(begins: np.ndarray, ends: np.ndarray, tokens: list[bytes]) -> np.ndarray:
+    """The byte at which each token ends, from the spans that a tokenizer gives.
 
     A span's end is a sure cut if the next span doesn't begin before it. Tokens inside one
     character have spans that overlap or are empty; their bytes are counted from the last sure cut.
     """
-    ends, cut, inside = [], 0, 0
-    following = [begin for begin, _ in spans[1:]] + [1 << 62]
-    for (begin, end), token, following_begin in zip(spans, tokens, following, strict=True):
-        inside += len(token)
-        if end > begin and following_begin >= end:
-            cut, inside = end, 0
-        ends.append(cut + inside)
-    return ends
-
-
-def _cut(ids: list[int], ends: list[int], at: set[int]) -> list[list[int]]:
-    parts, begin = [], 0
-    for k, end in enumerate(ends, 1):
-        if end in at:
-            parts.append(ids[begin:k])
-            begin = k
-    return parts
+    read = np.cumsum([len(t) for t in tokens])
+    sure = (ends > begins) & (np.append(begins[1:], ends[-1:]) >= ends)
+    last = np.maximum.accumulate(np.where(sure, np.arange(len(ends)), -1))
+    return np.where(last >= 0, ends[last] + read - read[last], read)
 
 
 @cache
@@ -148,37 +187,26 @@ class Block:
         self.docs.append(np.array(units, dtype=np.int64))
         self.size += len(units)
 
-    def _units(self) -> list[Unit | None]:
-        kept = self.aligner.kept
-        missing = [u for u in self.numbers if u not in kept]
-        found = dict(zip(missing, self.aligner.align(missing), strict=True)) if missing else {}
-        units = [found[u] if u in found else kept[u] for u in self.numbers]
-        if len(kept) + len(found) > _KEPT_UNITS:
-            kept.clear()
-        for u, aligned in found.items():
-            if len(kept) >= _KEPT_UNITS:
-                break
-            kept[u] = aligned
-        return units
-
     def row(self, number: int) -> list:
         """The columns of ``BLOCKS``: of each document its figures, and how often it links which pairs."""
-        units = self._units()
-        bad = np.array([u is None for u in units], dtype=bool)
-        docs = [d[:0] if len(d) and bad[d].any() else d for d in self.docs]
-        size = {k: np.array([getattr(u, k) if u else 0 for u in units], np.int64) for k in ("n_a", "n_b", "n_groups")}
-        groups = [u.groups if u else "" for u in units]
+        n_units = len(self.numbers)
+        order, parts = self.aligner.align(list(self.numbers))
+        size = {k: np.zeros(n_units, np.int64) for k in ("n_a", "n_b", "n_groups", "n_pairs")}
+        for k, values in size.items():
+            values[order] = np.concatenate([*(getattr(p, k) for p in parts), np.empty(0, np.int64)])
+        groups = [""] * n_units
+        for place, shown in zip(order, chain.from_iterable(p.groups for p in parts), strict=True):
+            groups[place] = shown
+        docs = [d[:0] if len(d) and not size["n_a"][d].all() else d for d in self.docs]
         hashes = [hashlib.sha256(";".join([groups[i] for i in d.tolist()]).encode()).hexdigest() if len(d) else "" for d in docs]
 
-        linked = [u.pairs if u else [] for u in units]
-        n_linked = np.array([len(p) for p in linked], dtype=np.int64)
-        begins = np.concatenate([[0], np.cumsum(n_linked)])
-        flat = np.fromiter((p for pairs in linked for p in pairs), np.int64, int(begins[-1]))
-        pairs, place = np.unique(flat, return_inverse=True)
+        n_linked, begins = size.pop("n_pairs"), np.zeros(n_units, np.int64)
+        begins[order] = np.cumsum(n_linked[order]) - n_linked[order]
+        pairs, place = np.unique(np.concatenate([*(p.pairs for p in parts), np.empty(0, np.int64)]), return_inverse=True)
         # how often each document has each unit, then each pair
         doc_of = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-        owner, times = np.unique(doc_of * len(units) + np.concatenate([*docs, np.empty(0, np.int64)]), return_counts=True)
-        doc_of, unit = np.divmod(owner, max(len(units), 1))
+        owner, times = np.unique(doc_of * n_units + np.concatenate([*docs, np.empty(0, np.int64)]), return_counts=True)
+        doc_of, unit = np.divmod(owner, max(n_units, 1))
         n = n_linked[unit]
         entry = np.arange(n.sum()) + np.repeat(begins[unit] - np.cumsum(n) + n, n)
         key = np.repeat(doc_of, n) * max(len(pairs), 1) + place[entry]
