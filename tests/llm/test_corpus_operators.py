@@ -108,7 +108,7 @@ def test_repeated_passages_go_and_short_lines_stay(spark):
     passage, heading = "\n".join(lines(3, 5)), "Stock phrase here"
     rows = [(1, f"é first\n{passage}\n{heading}"), (2, f"{heading}\nsecond é\n{passage.upper()}\nend"), (3, heading)]
     docs = documents(spark, rows)
-    found = by_id(passages.remove_passages(docs, passages.repeated_passages(docs)))
+    found = by_id(passages.remove_repeated_passages(docs))
     assert {i: len(r["removed"]) for i, r in found.items()} == {1: 0, 2: 1, 3: 0}
     assert (found[1]["text"], found[3]["text"]) == (rows[0][1], heading)
     (removed,) = found[2]["removed"]

@@ -29,7 +29,7 @@ OPERATORS = {
     "packing": (lambda d: packing.pack(packing.tokenize(d, packing.vocabulary_path())), True),
     "near copies": (near_copies.near_copy_groups, True),
     "line chunks": (line_chunks.drop_repeated_lines, True),
-    "passages": (lambda d: passages.remove_passages(d, passages.repeated_passages(d)), True),
+    "passages": (passages.remove_repeated_passages, True),
     "page text": (pages, True),
     "benchmark leaks": (leaks, True),
     "licenses": (lambda d: licenses.find_licenses(d, license_templates()), False),
