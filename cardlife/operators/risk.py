@@ -7,7 +7,7 @@ company's lifecycle bucket, against a table of at most four rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
@@ -58,6 +58,13 @@ def attach_benchmark(features: DataFrame, benchmark: DataFrame) -> DataFrame:
     return early.join(F.broadcast(benchmark_by_horizon(benchmark)), "horizon_days", "left")
 
 
+def risk_label(transactions: Column, benchmark: Column, idle: Column) -> Column:
+    """The label that ``early_risk`` gives; ratios compare as exact integers."""
+    healthy = (idle <= HEALTHY_IDLE) & (transactions * HEALTHY_RATIO[1] >= benchmark * HEALTHY_RATIO[0])
+    high = (idle > RISK_IDLE) | (transactions * RISK_RATIO[1] < benchmark * RISK_RATIO[0])
+    return F.when(healthy, "Healthy").when(high, "High Risk").otherwise("Medium Risk")
+
+
 def early_risk(features: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Healthy, Medium Risk or High Risk for every early-stage row; first matching rule wins.
 
@@ -70,9 +77,6 @@ def early_risk(features: DataFrame, benchmark: DataFrame) -> DataFrame:
     t = F.col("activation_60d_txns")
     b = F.col("benchmark")
     idle = F.col("days_since_last_txn")
-    healthy = (idle <= HEALTHY_IDLE) & (t * HEALTHY_RATIO[1] >= b * HEALTHY_RATIO[0])
-    high = (idle > RISK_IDLE) | (t * RISK_RATIO[1] < b * RISK_RATIO[0])
-    label = F.when(healthy, "Healthy").when(high, "High Risk").otherwise("Medium Risk")
     return rows.select(
         "company_id",
         "company_name",
@@ -82,7 +86,7 @@ def early_risk(features: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("activation_60d_volume").alias("total_volume"),
         "days_since_last_txn",
         b.alias("benchmark"),
-        label.alias("risk_label"),
+        risk_label(t, b, idle).alias("risk_label"),
     )
 
 

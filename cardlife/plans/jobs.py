@@ -7,20 +7,26 @@ folder below the session's checkpoint root and return what was stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardlife.operators import approx, cohorts, engagement, features, merge, model, quality, reports, risk, scope
+from cardlife.operators import approx, backtest, cohorts, engagement, features, forecast, keys, merge, model, quality
+from cardlife.operators import reports, risk, scope
 from cardlife.operators import support
 from cardlife.operators import cards as card_ops
-from cardlife.plans import refresh
+from cardlife.plans import comparison, refresh
 from cardlife.plans.inputs import Inputs
 from cardlife.schemas import RAW_KEYS, TRANSACTION_SOURCE_COLUMNS
 from cardlife.session import lasting_root, new_work_dir
 from cardlife.sources.raw import RAW_TABLES
 from cardlife.sources.sinks import materialize, register_views
 
+#: Stands in for the as-of date of a folder without dated transactions.
+NO_DATE = dt.date(1970, 1, 1)
+
 # ---------------------------------------------------------------- loading
 
 
@@ -93,6 +99,13 @@ def clean_tickets(spark: SparkSession, root: str) -> DataFrame:
     return _store_clean(spark, Inputs(spark, root), "tickets")
 
 
+def enforce_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the clean tables with their keys enforced; one row per table with what became of its rows."""
+    inputs, folder = Inputs(spark, root), new_work_dir(spark, "keys")
+    tables = {name: _clean(inputs, name) for name in keys.KEYS}
+    return keys.enforce_keys(tables, lambda df, name: materialize(df, f"{folder}/{name}"))
+
+
 # ---------------------------------------------------------------- scope
 
 
@@ -419,6 +432,13 @@ def cohort_box_stats(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_box_stats(Inputs(spark, root).stored_churn_features)
 
 
+def cohort_comparison_report(spark: SparkSession, root: str) -> DataFrame:
+    """The whole cohort comparison, from tables stored first."""
+    folder = new_work_dir(spark, "comparison")
+    comparison.store_comparison_tables(Inputs(spark, root), folder)
+    return comparison.cohort_comparison(spark, folder)
+
+
 def early_engagement_gap(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.early_engagement_gap(Inputs(spark, root).churn_features)
 
@@ -431,6 +451,13 @@ def category_spend_mix(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
+def early_risk_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What became of companies with each early-risk label, for every month end."""
+    inputs = Inputs(spark, root)
+    states = backtest.month_end_states(inputs.companies, inputs.stored_daily, inputs.as_of or NO_DATE)
+    return backtest.early_risk_backtest(_store(spark, states, "month_end_states"), inputs.stored_daily)
+
+
 def monthly_business_health(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_business_health(Inputs(spark, root).qualifying)
 
@@ -540,6 +567,13 @@ def latest_transaction_state(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- model
 
 
+def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of companies active on the as-of date, and of a day whose outcome is known."""
+    inputs = Inputs(spark, root)
+    states = forecast.company_states(inputs.daily, forecast.scoring_days(inputs.as_of or NO_DATE))
+    return forecast.churn_forecast(_store(spark, states, "company_states"), inputs.as_of or NO_DATE)
+
+
 def churn_model_training(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     path = f"{new_work_dir(spark, 'churn_model')}/model"
