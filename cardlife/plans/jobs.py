@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardlife.operators import approx, backtest, cohorts, engagement, features, forecast, keys, merge, model, quality
+from cardlife.operators import approx, backtest, cohorts, engagement, features, forecast, keys, model, quality
 from cardlife.operators import reports, risk, scope
 from cardlife.operators import support
 from cardlife.operators import cards as card_ops
@@ -554,16 +554,6 @@ def sample_transactions_by_company(spark: SparkSession, root: str) -> DataFrame:
     return approx.stratified_sample(Inputs(spark, root).qualifying_with_source, "company_id").drop("source_hash")
 
 
-# ---------------------------------------------------------------- upserts
-
-
-def latest_transaction_state(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all raw rows into an empty state table keyed by transaction id and store it."""
-    state = merge.merge_latest_state(None, Inputs(spark, root).raw("transactions_raw"))
-    stored = _store(spark, state, "transaction_state")
-    return merge.convert_state(stored)
-
-
 # ---------------------------------------------------------------- model
 
 

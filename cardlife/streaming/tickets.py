@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType
 
 from cardlife.functions.columns import parse_decimal, parse_ymd_date
 from cardlife.schemas import SUPPORT_TICKETS_RAW
-from cardlife.streaming.store import stored_before, write_batch
+from cardlife.streaming.store import read_stored, stored_before, write_batch
 
 RAW_COLUMNS = [f.name for f in SUPPORT_TICKETS_RAW.fields]
 
@@ -46,7 +46,7 @@ def run_ticket_stream(spark: SparkSession, landing: str, out_root: str, files_pe
 
 
 def current_clean_tickets(spark: SparkSession, out_root: str) -> DataFrame:
-    raw = spark.read.parquet(f"{out_root.rstrip('/')}/tickets").select(*RAW_COLUMNS)
+    raw = read_stored(spark, f"{out_root.rstrip('/')}/tickets", SUPPORT_TICKETS_RAW).select(*RAW_COLUMNS)
     return raw.withColumns(
         {
             "resolved_date": parse_ymd_date("resolved_date"),

@@ -45,6 +45,7 @@ COMPANY_DAYS = f"company_id string, transaction_date date, {_BATCH}"
 LATEST = f"latest_date date, {_BATCH}"
 LOAD_MARKS = f"loaded_until timestamp_ntz, {_BATCH}"
 CLOSED_MONTHS = f"period_date date, volume decimal(25,2), transactions long, active_companies long, {_BATCH}"
+IDLE_STATE = f"company_id string, last_date date, alerted_from date, {_BATCH}"
 ALERTS = f"company_id string, idle_from date, alert_date date, {_BATCH}"
 
 
@@ -62,6 +63,7 @@ class TransactionStreamPaths:
         self.latest = f"{root}/latest_date_changes"
         self.load_marks = f"{root}/load_marks"
         self.closed_months = f"{root}/closed_months"
+        self.idle_state = f"{root}/idle_state"
         self.raised_alerts = f"{root}/raised_alerts"
         self.checkpoint = f"{root}/_checkpoint"
 
@@ -102,34 +104,46 @@ def _handle_batch(paths: TransactionStreamPaths):
         write_batch(added.agg(F.max("transaction_date").alias("latest_date")), paths.latest, batch_id)
         write_batch(batch.agg(F.max("ingested_at").alias("loaded_until")), paths.load_marks, batch_id)
         _emit_closed_months(spark, paths, batch_id)
-        _raise_idle_alerts(spark, paths, batch_id)
+        _raise_idle_alerts(spark, paths, q.select("company_id", "transaction_date"), batch_id)
 
     return handle
 
 
-def _raise_idle_alerts(spark: SparkSession, paths: "TransactionStreamPaths", batch_id: int) -> None:
-    """Write the idle-gap alerts that the rows seen so far raise and earlier batches did not.
+def _raise_idle_alerts(spark: SparkSession, paths: "TransactionStreamPaths", days: DataFrame, batch_id: int) -> None:
+    """Write the idle-gap alerts that the batch's qualifying ``days`` or its latest date newly raise.
 
-    "Today" is the latest transaction date seen so far.  A late row can
-    later close a gap that was already raised; the alerts of the whole
-    stream are ``current_idle_alerts``.  This recomputes gaps over all stored
-    company days, a table bounded by companies times active days.
+    The state holds each company's last date and the last one that an alert was raised for. Only
+    companies with new days have their gaps worked out again; of all others only those count whose
+    last date has become too old. A late row can later close a gap that was already raised; the
+    alerts of the whole stream are ``current_idle_alerts``.
     """
-    upto = F.col(BATCH_COLUMN) <= F.lit(batch_id)
-    as_of = read_stored(spark, paths.latest, LATEST).where(upto).agg(F.max("latest_date")).first()[0]
+    as_of = read_stored(spark, paths.latest, LATEST).where(F.col(BATCH_COLUMN) <= batch_id).agg(F.max("latest_date")).first()[0]
     if as_of is None:
         return
-    days = read_stored(spark, paths.company_days, COMPANY_DAYS).where(upto)
-    alerts = idle_gaps(days, F.lit(as_of).cast(DateType())).select("company_id", "idle_from", "alert_date")
-    earlier = read_partitioned(spark, paths.raised_alerts)
-    if earlier is not None:
-        before = earlier.where(F.col(BATCH_COLUMN) < F.lit(batch_id)).select("company_id", "idle_from")
-        same = F.col("a.company_id").eqNullSafe(F.col("b.company_id")) & (
-            F.col("a.idle_from") == F.col("b.idle_from")
-        )
-        alerts = alerts.alias("a").join(before.alias("b"), same, "left_anti")
+    today, earlier = F.lit(as_of).cast(DateType()), F.col(BATCH_COLUMN) < batch_id
+    same = lambda a, b: F.col(f"{a}.company_id").eqNullSafe(F.col(f"{b}.company_id"))
+    changed = days.groupBy("company_id").agg(F.max("transaction_date").alias("last_date"))
+    state = read_stored(spark, paths.idle_state, IDLE_STATE).where(earlier).groupBy("company_id")
+    state = state.agg(F.max("last_date").alias("last_date"), F.max("alerted_from").alias("alerted_from"))
+    due = (F.datediff(today, "last_date") > IDLE_DAYS) & ~F.coalesce(F.col("alerted_from") >= F.col("last_date"), F.lit(False))
+    due = state.where(due).alias("s").join(changed.alias("c"), same("s", "c"), "left_anti")
+    due = due.select("company_id", F.col("last_date").alias("idle_from"), F.date_add("last_date", IDLE_DAYS + 1).alias("alert_date"))
+
+    stored = read_stored(spark, paths.company_days, COMPANY_DAYS).where(F.col(BATCH_COLUMN) <= batch_id)
+    theirs = stored.alias("d").join(changed.alias("c"), same("d", "c"), "left_semi")
+    gaps = idle_gaps(theirs, today).select("company_id", "idle_from", "alert_date")
+    raised = read_stored(spark, paths.raised_alerts, ALERTS).where(earlier)
+    known = same("g", "r") & (F.col("g.idle_from") == F.col("r.idle_from"))
+    alerts = due.unionByName(gaps.alias("g").join(raised.alias("r"), known, "left_anti"))
     write_batch(alerts, paths.raised_alerts, batch_id)
 
+    written = read_stored(spark, paths.raised_alerts, ALERTS).where(F.col(BATCH_COLUMN) == batch_id)
+    none = F.lit(None).cast(DateType())
+    news = changed.withColumn("alerted_from", none).unionByName(
+        written.select("company_id", none.alias("last_date"), F.col("idle_from").alias("alerted_from"))
+    )
+    write_batch(news, paths.idle_state, batch_id)
+
 
 def _month_close(period) -> F.Column:
     """00:00 on the third day of the following month, in load time."""
