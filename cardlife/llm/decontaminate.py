@@ -27,7 +27,7 @@ NEAR_PERCENT = 80
 #: Text bytes of one segment; a longer document has a segment of its own.
 SEGMENT_BYTES = 8 << 20
 #: Item text searched at once; more items are searched in several blocks.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 INDEX = (
     "doc_ids array<bigint>, begins array<bigint>, n_words array<bigint>, "
@@ -73,14 +73,13 @@ def item_windows(items: list[tuple[str | None, str]], width: int = WINDOW_WORDS)
     """
     words = find_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
     hashes = words.hashes(lower=True).view(np.int64)
-    by_width: dict[int, set[tuple[int, ...]]] = {}
-    for k, (a, b) in enumerate(zip(words.bounds, words.bounds[1:], strict=False)):
-        size = min(width, b - a)
-        for i in range(a, b - size + 1) if size else ():
-            by_width.setdefault(int(size), set()).add((k, *hashes[i : i + size].tolist()))
-    found = []
-    for _, rows in sorted(by_width.items()):
-        table = np.array(sorted(rows), dtype=np.int64)
+    sizes, found = np.minimum(width, words.counts()), []
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        owners = np.flatnonzero(sizes == size)
+        counts = words.counts()[owners] - size + 1
+        first = np.repeat(words.bounds[owners] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        table = np.column_stack([np.repeat(owners, counts), *(hashes[first + k] for k in range(size))])
+        table = np.unique(table, axis=0)
         found.append((table[:, 1:], table[:, 0]))
     return found
 
@@ -174,7 +173,8 @@ def search_index(index: DataFrame, items: list[tuple[str | None, str]], proximit
                 for table, owners in windows:
                     exact += [(at, table.shape[1], int(owners[k])) for k, at in segment.phrases(table)]
                     for k, at in segment.near(table) if proximity else ():
-                        inside = np.unique(np.searchsorted(begins, np.maximum(at, 0), side="right") - 1)
+                        # a match may begin before its document, but never ends so
+                        inside = np.unique(np.searchsorted(begins, at + table.shape[1] - 1, side="right") - 1)
                         near.update((int(d), int(owners[k])) for d in inside)
                 spans: dict[int, list] = {}
                 hits: dict[int, set[str]] = {}

@@ -6,19 +6,35 @@ from __future__ import annotations
 NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "MIT": ["MIT License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
-PHRASES = ["Licensed under the {}", "Licensed under {}", "Released under the {}", "This work is licensed under the {}"]
+PHRASES = [
+    "Licensed under the {}",
+    "Licensed under {}",
+    "Licensed under a {}",
+    "Released under the {}",
+    "Distributed under the {}",
+    "Available under the {}",
+    "This work is licensed under the {}",
+    "This work is licensed under a {}",
+]
+#: Lines that name a license by its id.
+ID_LINES = ["SPDX-License-Identifier: {}", "License: {}"]
 #: Program, license and version of the notices that the GNU licenses ask for.
 GNU = {
+    "GPL-1.0": ("program", "General", "1"),
     "GPL-2.0": ("program", "General", "2"),
     "GPL-3.0": ("program", "General", "3"),
     "LGPL-2.1": ("library", "Lesser General", "2.1"),
@@ -64,10 +80,14 @@ NOTICES = {
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software, and to permit persons to whom the Software is furnished to do so"
     ],
-    "BSD-3-Clause": [
+    # both BSD licenses begin alike; the third clause tells them apart
+    "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met"
     ],
+    "BSD-3-Clause": [
+        "may be used to endorse or promote products derived from this software without specific prior written permission"
+    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at",
@@ -77,7 +97,9 @@ NOTICES = {
 
 
 def license_templates() -> list[tuple[str, str]]:
-    """``(license id, notice)`` for every phrase with every name, the GNU notices and the longer ones."""
+    """``(license id, notice)`` for every phrase with every name, id lines, the GNU notices and the longer ones."""
     short = [(key, phrase.format(name)) for key, names in NAMES.items() for name in names for phrase in PHRASES]
+    ids = sorted({*NAMES, *NOTICES} - {"BSD"})
+    short += [(key, line.format(key)) for key in ids for line in ID_LINES]
     short += [(key, GNU_NOTICE.format(*words)) for key, words in GNU.items()]
     return short + [(key, text) for key, texts in NOTICES.items() for text in texts]

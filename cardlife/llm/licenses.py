@@ -37,10 +37,11 @@ def _bands(shingles: np.ndarray) -> list[tuple[int, int]]:
 class LicenseIndex:
     """Templates with shingles of ``width`` words, by the bands of their signatures."""
 
-    def __init__(self, templates: list[tuple[str, np.ndarray]], width: int):
-        self.width = width
-        found = [(name, np.unique(window_hashes(hashes, width))) for name, hashes in templates]
-        self.names, self.sets = [n for n, _ in found], [s for _, s in found]
+    def __init__(self, templates: list[tuple[str, np.ndarray, np.ndarray]], width: int):
+        """``templates``: name, hashes of the words, and those that a notice may not lack."""
+        self.width, self.names, self.needed = width, [t[0] for t in templates], [t[2] for t in templates]
+        shingles = [np.unique(window_hashes(hashes, width), return_index=True) for _, hashes, _ in templates]
+        self.sets, self.places = [s for s, _ in shingles], [at for _, at in shingles]
         self.known = np.unique(np.concatenate(self.sets))
         self.sizes = sorted({len(s) for s in self.sets})
         self.by_band: dict[tuple[int, tuple[int, int]], list[int]] = defaultdict(list)
@@ -54,40 +55,54 @@ class LicenseIndex:
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return np.flatnonzero(self.known[at] == shingles)
 
-    def search(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """``(template, first shingle, last shingle, share contained)`` for each notice in a text.
+    def search(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """``(template, first word, end, share contained)`` for each notice among a text's words.
 
         A window can only match if it has a template's shingle, so windows are laid around those;
-        the others need no signature.
+        the others need no signature. Most shingles of a notice stand as far from its beginning as
+        in the template, which tells notices in a row apart.
         """
+        shingles = window_hashes(hashes, self.width)
         if not len(shingles):
             return
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         hits = np.flatnonzero(self.known[at] == shingles)
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        best: dict[tuple[int, int], tuple[int, int, float]] = {}
         for size in self.sizes if len(hits) else ():
             step = max(1, size // 8)
             starts = np.unique(np.maximum((hits[:, None] - np.arange(0, size, step)) // step * step, 0))
             for start in starts.tolist():
                 window = shingles[start : start + size]
                 for k in {k for band in _bands(window) for k in self.by_band.get((size, band), ())}:
-                    near = slice(max(start - step, 0), start + size + step)
-                    inside = np.flatnonzero(np.isin(shingles[near], self.sets[k])) + near.start
-                    share = len(np.intersect1d(shingles[near], self.sets[k])) / size
-                    if share >= LEAST_CONTAINED:
-                        place = k, int(inside[0]) // (2 * size)
-                        best[place] = max(best.get(place, (0.0, 0, 0)), (share, int(inside[0]), int(inside[-1])))
-        for (k, _), (share, first, last) in sorted(best.items()):
-            yield k, first, last, share
+                    begin = max(start - step, 0)
+                    near = shingles[begin : start + size + step]
+                    at = np.minimum(np.searchsorted(self.sets[k], near), size - 1)
+                    inside = np.flatnonzero(self.sets[k][at] == near)
+                    shifts, counts = np.unique(inside - self.places[k][at[inside]], return_counts=True)
+                    shift = shifts[np.argmax(counts)]
+                    own = inside[(inside >= shift - step) & (inside < shift + size + step)]
+                    share = len(np.unique(near[own])) / size
+                    first, end = begin + int(own[0]), begin + int(own[-1]) + self.width
+                    if share >= LEAST_CONTAINED and np.isin(self.needed[k], hashes[first : end + 1]).all():
+                        place = k, begin + int(shift)
+                        if share > best.get(place, (0, 0, 0.0))[2]:
+                            best[place] = first, end, share
+        for (k, _), found in sorted(best.items()):
+            yield k, *found
 
 
 def license_indexes(templates: list[tuple[str, str]]) -> list[LicenseIndex]:
-    """An index for each shingle width: templates of fewer than ``SHINGLE_WORDS`` words are one shingle."""
+    """An index for each shingle width: templates of fewer than ``SHINGLE_WORDS`` words are one shingle.
+
+    A notice may lack words of its template, but none with a digit: these name the version.
+    """
     words = find_words(pa.array([text for _, text in templates], pa.string()), ALPHANUMERIC)
     hashes = words.hashes(lower=True)
-    by_width: dict[int, list[tuple[str, np.ndarray]]] = defaultdict(list)
+    digits = np.concatenate([[0], np.cumsum((words.buffer >= ord("0")) & (words.buffer <= ord("9")))])
+    numbered = digits[words.ends] > digits[words.starts]
+    by_width: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = defaultdict(list)
     for (name, _), a, b in zip(templates, words.bounds[:-1], words.bounds[1:], strict=True):
-        by_width[min(SHINGLE_WORDS, int(b - a))].append((name, hashes[a:b]))
+        by_width[min(SHINGLE_WORDS, int(b - a))].append((name, hashes[a:b], hashes[a:b][numbered[a:b]]))
     return [LicenseIndex(group, width) for width, group in sorted(by_width.items()) if width]
 
 
@@ -110,9 +125,9 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]]) -> DataFram
                     a, b = words.bounds[d], words.bounds[d + 1]
                     doc_id, taken = batch.column(0)[begin + d].as_py(), []
                     found = [
-                        (-share * len(index.sets[k]), index.names[k], first, last + index.width, share)
+                        (-share * (len(index.sets[k]) + index.width), index.names[k], first, last, share)
                         for index in indexes
-                        for k, first, last, share in index.search(window_hashes(hashes[a:b], index.width))
+                        for k, first, last, share in index.search(hashes[a:b])
                     ]
                     for _, name, first, last, share in sorted(found):
                         if all(last <= x or first >= y for x, y in taken):

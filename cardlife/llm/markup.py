@@ -32,7 +32,7 @@ _ENDS = {
 _ENDS_PARAGRAPH = {"p"}
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)>|<[!?][^>]*+>""",
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>=]++|=)*+)>|<[!?][^>]*+>""",
     re.DOTALL | re.IGNORECASE,
 )
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>", re.IGNORECASE) for tag in UNREAD}

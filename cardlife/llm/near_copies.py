@@ -2,8 +2,8 @@
 
 In any order of all shingles, two sets that overlap enough share some among the first few of
 each. Documents must pass this test under several orders, frequent shingles always last: first
-two quick orders over the whole corpus, then the exact order from the rarest on. Only pairs that
-remain are compared in full. Groups of copies are joined through one member each, and pairs
+two quick orders over the whole corpus, then the exact order from the rarest on. Pairs found
+there must also share first shingles under both quick orders before they are compared in full. Groups of copies are joined through one member each, and pairs
 inside a group that is already joined are never made.
 """
 
@@ -27,6 +27,7 @@ LINK_PERCENT = 75
 FREQUENT = 1 << 16
 #: The quick orders ask for one shared shingle in so many of a set.
 EXTRA = 16
+Picks = list[Callable[[np.ndarray], np.ndarray]]
 _ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -130,12 +131,23 @@ def _can_link(a: str, b: str) -> Column:
     return F.least(n_a - pos_a, n_b - pos_b) >= _needed(n_a, n_b)
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose sets overlap enough."""
+def _links(pairs: DataFrame, sets: DataFrame, picks: Picks) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose sets share first shingles under all orders of ``picks`` and overlap enough."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for i, (one, other) in enumerate(zip(batch.column("tokens_a"), batch.column("tokens_b"), strict=True)):
+                x, y = (t.values.to_numpy().view(np.uint64) for t in (one, other))
+                if all(len(np.intersect1d(pick(x), pick(y), assume_unique=True)) for pick in picks):
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    if (100 + LINK_PERCENT) * common >= LINK_PERCENT * (len(x) + len(y)):
+                        kept.append(i)
+            yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
+
     side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("tokens").alias(f"tokens_{x}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return both.where(common >= _needed(F.size("tokens_a"), F.size("tokens_b"))).select("a", "b")
+    return both.mapInArrow(verify, "a bigint, b bigint")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -149,14 +161,18 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return shared.withColumn("pos", pos).where(F.col("pos") < length).select("token", "doc_id", "n", "pos")
 
 
-def _candidate_sets(docs: DataFrame, profile: DataFrame, classes: DataFrame) -> DataFrame:
-    """``doc_id, tokens`` of class representatives that pass the quick orders."""
+def _quick_orders(profile: DataFrame) -> Picks:
+    """For each quick order the function that picks a set's first shingles."""
     counted = profile.where("token is not null").groupBy("token").agg(F.sum("hits").alias("hits"))
     rows = counted.orderBy(F.desc("hits"), "token").limit(FREQUENT).toPandas()  # a table of fixed size
     frequent = rows["token"].to_numpy(dtype=np.int64).view(np.uint64)
     levels = np.minimum(np.log2(rows["hits"].to_numpy(dtype=np.float64) + 1), 255).astype(np.uint64)
     rank = np.argsort(frequent)
-    picks = [_first_tokens(order, frequent[rank], levels[rank]) for order in _ORDERS]
+    return [_first_tokens(order, frequent[rank], levels[rank]) for order in _ORDERS]
+
+
+def _candidate_sets(docs: DataFrame, classes: DataFrame, picks: Picks) -> DataFrame:
+    """``doc_id, tokens`` of class representatives that pass the quick orders."""
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +203,7 @@ def _candidate_sets(docs: DataFrame, profile: DataFrame, classes: DataFrame) ->
     return sets.join(left, F.col("doc_id") == F.col("key")).where(passed).select("doc_id", "tokens")
 
 
-def _joined_sets(sets: DataFrame) -> DataFrame:
+def _joined_sets(sets: DataFrame, picks: Picks) -> DataFrame:
     """``node, component`` over the links between ``sets``; sets without a link may be missing."""
     postings = store(_rarest_first(sets), "postings")
     # first, every set that shares a shingle meets one set with it
@@ -196,7 +212,7 @@ def _joined_sets(sets: DataFrame) -> DataFrame:
     stars = postings.select("token", row.alias("own")).join(hubs, "token")
     stars = stars.where((F.col("own.doc_id") != F.col("hub.doc_id")) & _can_link("own", "hub"))
     pairs = stars.select(F.col("hub.doc_id").alias("a"), F.col("own.doc_id").alias("b")).distinct()
-    joined = store(connected_components(_links(pairs, sets)), "joined")
+    joined = store(connected_components(_links(pairs, sets, picks)), "joined")
 
     # then, only sets that are still apart
     part = F.coalesce("component", "doc_id").alias("part")
@@ -211,7 +227,7 @@ def _joined_sets(sets: DataFrame) -> DataFrame:
     apart = F.col("one.part") != F.col("other.part")
     pairs = one.join(other, "token").where(apart & once & _can_link("one", "other"))
     pairs = pairs.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
-    links = _links(pairs, sets)
+    links = _links(pairs, sets, picks)
     part_of = placed.select("doc_id", "part").distinct()
     for side in ("a", "b"):
         links = links.join(part_of.withColumnsRenamed({"doc_id": side, "part": f"part_{side}"}), side)
@@ -234,7 +250,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     # equal sets are one class, whose lowest document stands for all
     classes = members.where("n_shingles > 0").groupBy("k1", "k2", "n_shingles")
     classes = classes.agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    joined = _joined_sets(store(_candidate_sets(docs, profile, classes), "candidates"))
+    picks = _quick_orders(profile)
+    joined = _joined_sets(store(_candidate_sets(docs, classes, picks), "candidates"), picks)
     groups = classes.join(joined, F.col("doc_id") == F.col("node"), "left")
     groups = groups.select("k1", "k2", F.coalesce("component", "doc_id").alias("group"))
     component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))

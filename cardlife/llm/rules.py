@@ -24,6 +24,7 @@ MOST_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 #: Texts on which costs and rejections are measured.
 SAMPLE_ROWS = 2000
+SAMPLE_TEXT_BYTES = 1 << 15
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean"
@@ -188,11 +189,12 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
     """``doc_id``, the base counts, ``base_failed`` and ``kept`` of every document.
 
     A null or empty text has no words and fails. An empty table gives an empty result.
-    ``sample_rows`` bounds the texts that are only used to order the rules.
+    ``sample_rows`` texts of up to ``SAMPLE_TEXT_BYTES`` are only used to order the rules.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     share = min(1.0, 2.0 * sample_rows / max(docs.select("doc_id").count(), 1))
-    sample = docs.select("text").sample(share, seed=1).limit(sample_rows)
+    short = docs.select("text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_TEXT_BYTES)
+    sample = short.sample(share, seed=1).limit(sample_rows)
     texts = sample.toArrow().column("text").combine_chunks()
     texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
     ordered = order_rules(texts, count_text(texts), rules)

@@ -17,3 +17,9 @@ from cardlife.llm.markup import read_blocks
 )
 def test_all_other_text_is_read(page, texts):
     assert [b.text for b in read_blocks(page)] == texts
+
+
+def test_quotes_in_odd_places():
+    shown = lambda page: [b.text for b in read_blocks(page)]
+    assert shown("<p>One<p title=it's>Two three<p>Four don't<p>Five") == ["One", "Two three", "Four don't", "Five"]
+    assert shown('<p class="a"">One</p><p title="a > b">Two</p><p title = \'">"\'>Three</p>') == ["One", "Two", "Three"]
