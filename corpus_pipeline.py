@@ -23,8 +23,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without line chunks that an earlier one has; ``n_chars`` follows the text."""
+    """All documents, without line chunks that an earlier one has; ``n_chars``, if there, follows the text."""
     cleaned = drop_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned.select(docs.columns)
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
     return cleaned.withColumn("n_chars", length).select(docs.columns)
 
