@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 LINK_PERCENT = 75
 #: Frequent shingles known to the quick orders. More or fewer change the work, not the result.
 FREQUENT = 1 << 16
+#: Slots of a table of the ids still in question, whatever their number (a power of 2).
+ID_SLOTS = 1 << 21
 #: The quick orders ask for one shared shingle in so many of a set.
 EXTRA = 16
 Picks = list[Callable[[np.ndarray], np.ndarray]]
@@ -182,6 +184,7 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, picks: Picks) -> DataFr
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch.column(0).to_numpy() & (ID_SLOTS - 1)]))
             for first, sets in shingle_sets(batch.column(1)):
                 ids = batch.column(0)[first : first + len(sets)]
                 lists = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
@@ -196,8 +199,13 @@ def _candidate_sets(docs: DataFrame, classes: DataFrame, picks: Picks) -> DataFr
     left = _sharing(docs.mapInArrow(of_texts, "key bigint, token bigint"))
     # every copy of a set adds its rows
     passed = F.col("shared") >= enough(F.col("n_shingles")) * F.col("copies")
-    chosen = classes.join(left, F.col("k1") == F.col("key")).where(passed).select("doc_id")
-    sets = store(docs.join(chosen, "doc_id", "left_semi").mapInArrow(whole, "doc_id bigint, tokens array<bigint>"), "sets")
+    chosen = store(classes.join(left, F.col("k1") == F.col("key")).where(passed).select("doc_id"), "chosen")
+    # texts stay where they are: most others are left out by their id's slot, the rest by the join
+    slots = chosen.select(F.col("doc_id").bitwiseAND(ID_SLOTS - 1).alias("slot")).distinct().toArrow()
+    wanted = np.zeros(ID_SLOTS, dtype=bool)
+    wanted[slots.column("slot").to_numpy()] = True
+    sets = docs.mapInArrow(whole, "doc_id bigint, tokens array<bigint>").join(chosen, "doc_id", "left_semi")
+    sets = store(sets, "sets")
     left = _sharing(sets.mapInArrow(of_sets, "key bigint, token bigint"))
     passed = F.col("shared") >= enough(F.size("tokens"))
     return sets.join(left, F.col("doc_id") == F.col("key")).where(passed).select("doc_id", "tokens")
