@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
 from cardlife.functions.columns import month_start
 
@@ -14,6 +14,8 @@ CUTOFF = dt.date(2024, 6, 30)
 RECENT_AFTER = dt.date(2024, 3, 31)
 OPEN_STATUSES = ("open", "in_progress")
 LOOKBACK_DAYS = 60
+SOLVED_DAYS = 30
+OUTCOME_DAYS = 60
 
 TICKET_REPORT_COLUMNS = [
     "ticket_id",
@@ -152,3 +154,32 @@ def tickets_before_churn(features: DataFrame, tickets: DataFrame, days: int = LO
         F.count_if(F.col("_n") > 0).alias("companies_with_ticket"),
     )
     return out.withColumn("tickets_per_company", F.col("tickets") / F.col("companies"))
+
+
+def churn_after_tickets(tickets: DataFrame, days: DataFrame, as_of: dt.date | None) -> DataFrame:
+    """Per ticket type, solved within 30 days or not: how many companies had stopped spending 60 days later.
+
+    ``days`` holds qualifying ``(company_id, transaction_date)``; repeats do not matter. Only tickets
+    of companies that spent in the 30 days before count, and only if the 60 days after are known. A
+    company has stopped if it spends nothing in the last 30 of them.
+
+    Tickets and active days share one window per company, so neither is joined to the other.
+    """
+    solved = F.coalesce(F.col("resolved_date") <= F.date_add("created_date", SOLVED_DAYS), F.lit(False))
+    known = F.date_add("created_date", OUTCOME_DAYS) <= F.lit(as_of).cast(DateType())
+    raised = tickets.where(known & F.col("company_id").isNotNull())
+    raised = raised.groupBy("company_id", F.unix_date("created_date").alias("day"), "ticket_type", solved.alias("solved"))
+    active = days.where(F.col("company_id").isNotNull()).select("company_id", F.unix_date("transaction_date").alias("day"))
+    active = active.distinct().withColumn("active", F.lit(1))
+    rows = raised.agg(F.count(F.lit(1)).alias("tickets")).unionByName(active, allowMissingColumns=True)
+
+    own = Window.partitionBy("company_id").orderBy("day")
+    before = F.count("active").over(own.rangeBetween(-SOLVED_DAYS, 0))
+    after = F.count("active").over(own.rangeBetween(OUTCOME_DAYS - SOLVED_DAYS, OUTCOME_DAYS))
+    rows = rows.withColumns({"before": before, "after": after}).where(F.col("tickets").isNotNull() & (F.col("before") > 0))
+    result = rows.groupBy("ticket_type", "solved").agg(
+        F.sum("tickets").alias("tickets"),
+        F.count_distinct("company_id").alias("companies"),
+        F.sum(F.when(F.col("after") == 0, F.col("tickets")).otherwise(0)).alias("stopped"),
+    )
+    return result.withColumn("stop_rate", F.col("stopped").cast(DoubleType()) / F.col("tickets"))

@@ -89,6 +89,12 @@ class Inputs:
     def trimmed(self) -> DataFrame:
         return self._clean_where(scope.before_date("transaction_date", self.trim_month))
 
+    @cached_property
+    def attempts(self) -> DataFrame:
+        """Purchases and withdrawals of the trimmed transactions, whatever became of them."""
+        kinds = F.lower("transaction_type").isin(*scope.QUALIFYING_TYPES)
+        return self._clean_where(scope.before_date("transaction_date", self.trim_month) & kinds)
+
     @cached_property
     def qualifying(self) -> DataFrame:
         """Qualifying rows of the trimmed transactions."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cardlife.operators import approx, backtest, cohorts, engagement, features, forecast, keys, model, quality
-from cardlife.operators import reports, risk, scope
+from cardlife.operators import reports, risk, scope, segments, signals, silences
 from cardlife.operators import support
 from cardlife.operators import cards as card_ops
 from cardlife.plans import comparison, refresh
@@ -393,6 +393,12 @@ def tickets_before_churn(spark: SparkSession, root: str) -> DataFrame:
     return support.tickets_before_churn(inputs.lifecycle_features, inputs.tickets)
 
 
+def churn_after_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Which support problems, solved or not, are followed by companies that stop spending."""
+    inputs = Inputs(spark, root)
+    return support.churn_after_tickets(inputs.tickets, inputs.qualifying_copies, inputs.as_of)
+
+
 # ---------------------------------------------------------------- cohorts
 
 
@@ -458,6 +464,27 @@ def early_risk_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest.early_risk_backtest(_store(spark, states, "month_end_states"), inputs.stored_daily)
 
 
+def churn_threshold_check(spark: SparkSession, root: str) -> DataFrame:
+    """How many companies come back after exceeding each possible limit of idle days."""
+    inputs = Inputs(spark, root)
+    return silences.churn_threshold_check(inputs.active_days, inputs.as_of)
+
+
+def early_signal_strength(spark: SparkSession, root: str) -> DataFrame:
+    """How soon, and by which signals, churned companies can be told from retained ones."""
+    inputs = Inputs(spark, root)
+    days = _store(spark, signals.card_days(inputs.attempts), "card_days")
+    rows = features.feature_base(inputs.companies, signals.active_company_days(days), inputs.as_of)
+    rows = _store(spark, rows, "features")
+    values = signals.first_days_signals(rows, days, inputs.tickets)
+    return signals.early_signal_strength(_store(spark, values, "signals"))
+
+
+def segment_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """In which industries, company sizes and plans customers activate and churn."""
+    return segments.segment_scorecard(Inputs(spark, root).feature_base)
+
+
 def monthly_business_health(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_business_health(Inputs(spark, root).qualifying)
 
