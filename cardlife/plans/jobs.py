@@ -17,7 +17,7 @@ from cardlife.operators import approx, backtest, cohorts, engagement, features,
 from cardlife.operators import reports, risk, scope, segments, signals, silences
 from cardlife.operators import support
 from cardlife.operators import cards as card_ops
-from cardlife.plans import comparison, refresh
+from cardlife.plans import comparison, dashboards, refresh
 from cardlife.plans.inputs import Inputs
 from cardlife.schemas import RAW_KEYS, TRANSACTION_SOURCE_COLUMNS
 from cardlife.session import lasting_root, new_work_dir
@@ -622,6 +622,13 @@ def company_segments(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- end to end
 
 
+def publish_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    """Store and publish the tables behind the four dashboards; returns their figures."""
+    inputs, folder = Inputs(spark, root), new_work_dir(spark, "dashboards")
+    dashboards.publish(spark, dashboards.dashboard_tables(inputs), inputs.as_of, folder)
+    return dashboards.dashboard_figures(*dashboards.published(spark, folder))
+
+
 def churn_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Raw tables to early-risk labels, every intermediate table written.
 
