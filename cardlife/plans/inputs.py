@@ -169,6 +169,11 @@ class Inputs:
     def _stored(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, f"{new_work_dir(self.spark, name)}/{name}")
 
+    @cached_property
+    def stored_qualifying(self) -> DataFrame:
+        """``qualifying`` written once, for jobs that need both its rows and figures made from them."""
+        return self._stored(self.qualifying, "qualifying")
+
     @cached_property
     def stored_card_months(self) -> DataFrame:
         """``engagement.card_months`` written once, for activity, used cards and peer averages."""

@@ -402,20 +402,24 @@ def churn_after_tickets(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cohorts
 
 
+def _spend_with_features(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The stored qualifying transactions and the churn features made from them: one pass over the raw rows."""
+    spend = inputs.stored_qualifying
+    return spend, features.churn_features(inputs.companies, scope.company_daily_activity(spend), inputs.as_of)
+
+
 def first_days_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.first_days_transactions(Inputs(spark, root).qualifying)
+    return cohorts.first_days_transactions(Inputs(spark, root).stored_qualifying)
 
 
 def churned_cohort_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Qualifying transactions of the companies flagged churned, for drill-down."""
-    inputs = Inputs(spark, root)
-    return cohorts.cohort_transactions(inputs.qualifying, inputs.churn_features, "churned")
+    return cohorts.cohort_transactions(*_spend_with_features(Inputs(spark, root)), "churned")
 
 
 def retained_cohort_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Qualifying transactions of the companies flagged as retained, for drill-down."""
-    inputs = Inputs(spark, root)
-    return cohorts.cohort_transactions(inputs.qualifying, inputs.stored_churn_features, "unchurned")
+    return cohorts.cohort_transactions(*_spend_with_features(Inputs(spark, root)), "unchurned")
 
 
 def cohort_lifetime_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -426,8 +430,8 @@ def cohort_lifetime_averages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_early_averages(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Inputs(spark, root)
-    return cohorts.cohort_early_averages(cohorts.first_days_transactions(inputs.qualifying), inputs.churn_features)
+    spend, rows = _spend_with_features(Inputs(spark, root))
+    return cohorts.cohort_early_averages(cohorts.first_days_transactions(spend), rows)
 
 
 def cohort_describe(spark: SparkSession, root: str) -> DataFrame:
@@ -450,8 +454,7 @@ def early_engagement_gap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_spend_mix(spark: SparkSession, root: str) -> DataFrame:
-    inputs = Inputs(spark, root)
-    return cohorts.category_spend_mix(inputs.qualifying, inputs.churn_features)
+    return cohorts.category_spend_mix(*_spend_with_features(Inputs(spark, root)))
 
 
 # ---------------------------------------------------------------- reports
@@ -578,7 +581,8 @@ def approx_top_merchants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_transactions_by_company(spark: SparkSession, root: str) -> DataFrame:
-    return approx.stratified_sample(Inputs(spark, root).qualifying_with_source, "company_id").drop("source_hash")
+    rows = _store(spark, Inputs(spark, root).qualifying_with_source, "qualifying")
+    return approx.stratified_sample(rows, "company_id").drop("source_hash")
 
 
 # ---------------------------------------------------------------- model

@@ -92,3 +92,12 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small_dir, name):
     plan = buf.getvalue()
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan, banned
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["first_days_transactions", "churned_cohort_transactions", "retained_cohort_transactions", "cohort_early_averages", "category_spend_mix", "sample_transactions_by_company"],
+)
+def test_jobs_on_stored_spend_do_not_read_raw_transactions_again(spark, odd_dir, job):
+    files = getattr(jobs, job)(spark, odd_dir).inputFiles()
+    assert files and not [f for f in files if "transactions_raw" in f]
