@@ -9,6 +9,9 @@ per group), weights are totalled per range, a running total over the ranges
 (at most ``ranges`` rows per group) gives each range's offset, and only the
 rows within one range are ordered together.  The result is exact; the
 approximate splitters only decide how evenly the work is spread.
+
+``groups`` are for columns of fixed labels (flags, metrics, horizons): the splitters, one short
+array per group, are broadcast, as a shuffle by group would bring each group into one task again.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ RANGES = 64
 def cumulative_counts(rows: DataFrame, groups: list[str], value: str, weight: str, ranges: int = RANGES) -> DataFrame:
     probs = [i / ranges for i in range(1, ranges)]
     splits = rows.groupBy(*groups).agg(F.percentile_approx(F.col(value), probs, 10 * ranges).alias("_splits"))
-    keyed = rows.join(splits, groups).withColumn(
+    keyed = rows.join(F.broadcast(splits), groups).withColumn(
         "_range", F.size(F.filter("_splits", lambda s: s <= F.col(value)))
     ).drop("_splits")
     per_range = keyed.groupBy(*groups, "_range").agg(F.sum(weight).alias("_w"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardlife.functions.ordering import with_global_position
 from cardlife.functions.quantiles import exact_quantiles
+from cardlife.functions.ranks import cumulative_counts
 from cardlife.operators import approx, cohorts, quality, reports
 
 
@@ -108,3 +109,18 @@ def test_top_merchants_normalises_names(spark):
     df = spark.createDataFrame(rows, "transaction_id string, merchant_name string")
     got = [(r.merchant, r.est_count) for r in approx.top_merchants(df, 5).collect()]
     assert got == [("SHOP A", 2), ("SHOP B", 1)]
+
+
+def test_running_counts_of_one_group_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(5000).selectExpr("'a' as g", "id as v", "1L as w")
+        got = cumulative_counts(rows, ["g"], "v", "w").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert all(r["_upto"] == r.v + 1 and r["_n"] == 5000 for r in got) and len(got) == 5000
+    assert len({r.task for r in got}) > 4
