@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cardlife.functions.columns import month_start
 from cardlife.operators import features, risk, scope
@@ -50,7 +51,7 @@ class AccountStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return read_stored(self.spark, f"{self.folder}/{name}", schema)
 
     def states(self, before: int | None = None) -> DataFrame:
@@ -74,9 +75,10 @@ class AccountStore:
 
         _, month, as_of = scope.month_bounds(self._read("latest", LATEST))
         daily = scope.drop_latest_month(self._read("daily", DAILY).drop(BATCH_COLUMN), month)
-        rows = features.feature_base(companies, daily, as_of)
-        write_batch(rows.select(*features.LIFECYCLE_COLUMNS), f"{self.folder}/features", load_id)
-        stored = self.spark.read.parquet(f"{self.folder}/features").where(F.col(BATCH_COLUMN) == load_id)
+        rows = features.lifecycle_features(companies, daily, as_of)
+        write_batch(rows, f"{self.folder}/features", load_id)
+        schema = StructType([*rows.schema, StructField(BATCH_COLUMN, LongType())])
+        stored = self._read("features", schema).where(F.col(BATCH_COLUMN) == load_id)
         write_batch(account_states(stored.drop(BATCH_COLUMN)), f"{self.folder}/states", load_id)
 
         changes = changed_accounts(companies, self.states(before=load_id), self.states())

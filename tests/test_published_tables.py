@@ -86,6 +86,11 @@ def test_accounts_equal_a_full_computation_of_each_load(spark, small_dir, tmp_pa
     assert _rows(store.load(raw.where(~early), people, 3)) == []  # rows that are stored already
 
 
+def test_no_companies_give_no_alerts(spark, tmp_path):
+    rows = txns(spark, [("T1", "A", D(2024, 1, 30), "5"), ("T2", "B", D(2024, 2, 1), "5")])
+    assert _rows(AccountStore(spark, str(tmp_path)).load(rows, companies(spark, []), 0)) == []
+
+
 def test_first_spend_alerts_the_account_manager(spark, tmp_path):
     people = companies(spark, [("A", "a", D(2024, 1, 1)), ("B", "b", D(2024, 1, 1))])
     store = AccountStore(spark, str(tmp_path))
