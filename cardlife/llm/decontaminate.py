@@ -217,7 +217,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES
     items = items.select(F.col("item_id").cast("string"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // block_bytes
-    index = store(index_documents(docs), "index")
+    # a segment is some 10 MB: each is a row group, so that tasks hold one at a time
+    index = store(index_documents(docs), "index", group_rows=1)
     found = None
     for k in range(blocks):
         # one block is a bounded part of the items
