@@ -23,19 +23,19 @@ def latest_state(rows: DataFrame) -> DataFrame:
 
     Ties on ``ingested_at`` go to the greatest status, then the greatest
     amount text, then the greatest of the remaining columns in table order
-    (nulls lowest), so the choice never depends on arrival order.  ``max_by``
-    over a struct key is a partial aggregate, so an id loaded many times is
-    reduced before the shuffle.  Merging the stored state with any batch
+    (nulls lowest), so the choice never depends on arrival order.  The columns
+    in that order are one struct, whose maximum is the whole version: a
+    partial aggregate that carries each row once.  Merging the stored state with any batch
     gives the state of all rows seen, whatever the batch boundaries.
     """
-    rest = [c for c in STATE_COLUMNS if c not in ("transaction_id", "ingested_at", "status", "amount")]
-    key = F.struct("ingested_at", "status", "amount", *rest)
+    first = ["ingested_at", "status", "amount"]
+    rest = [c for c in STATE_COLUMNS if c not in ("transaction_id", *first)]
     picked = (
         rows.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "transaction_id"]), key).alias("_r"))
+        .agg(F.max(F.struct(*first, *rest)).alias("_r"))
     )
-    return picked.select("transaction_id", "_r.*")
+    return picked.select("transaction_id", *[f"_r.{c}" for c in STATE_COLUMNS if c != "transaction_id"])
 
 
 def merge_latest_state(stored: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -24,7 +24,10 @@ def merge_batch(table: str, raw: DataFrame, batch_id: int) -> None:
 
 
 def _folded(spark: SparkSession, table: str) -> DataFrame:
-    return latest_state(read_stored(spark, table, _TABLE).drop(BATCH_COLUMN))
+    stored = read_stored(spark, table, _TABLE)
+    rows = stored.drop(BATCH_COLUMN)
+    # a batch holds each id once, so that a single one is folded already
+    return latest_state(rows) if stored.select(BATCH_COLUMN).distinct().count() > 1 else rows
 
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
