@@ -20,32 +20,41 @@ KEYS = {
     "tickets": ("ticket_id", {"company_id": "companies"}),
     "transactions": ("transaction_id", {"company_id": "companies", "card_id": "cards"}),
 }
+Store = Callable[[DataFrame, str], DataFrame]
 ORPHAN, REPEATED = "no published parent", "id is repeated or missing"
 
 
-def with_orphans_marked(rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` with a ``reason`` where a non-null reference is not among ``parents`` (one column of unique ids each)."""
+def with_orphans_marked(rows: DataFrame, parents: dict[str, DataFrame], store: Store) -> DataFrame:
+    """``rows`` with a ``reason`` where a non-null reference is not among ``parents`` (one column of unique ids each).
+
+    References without a parent are found among the distinct ones and stored: a table that is
+    small in most loads, so that joining it moves no rows.
+    """
     names, orphan = rows.columns, F.lit(False)
     for column, ids in parents.items():
-        found = ids.toDF(column).withColumn(f"_{column}", F.lit(True))
-        rows = rows.join(found, column, "left")
-        orphan = orphan | (F.col(column).isNotNull() & F.col(f"_{column}").isNull())
+        used = rows.select(column).where(F.col(column).isNotNull()).distinct()
+        missing = store(used.join(ids.toDF(column), column, "left_anti"), f"missing_{column}")
+        rows = rows.join(missing.withColumn(f"_{column}", F.lit(True)), column, "left")
+        orphan = orphan | F.col(f"_{column}").isNotNull()
     return rows.select(*names, F.when(orphan, ORPHAN).alias("reason"))
 
 
-def with_repeats_marked(rows: DataFrame, key: str) -> DataFrame:
+def with_repeats_marked(rows: DataFrame, key: str, store: Store) -> DataFrame:
     """``rows`` with a ``reason`` for all but one of the rows without reason that share an id.
 
     ``_row`` numbers the rows and must be stored with them. The lowest is kept; finding it is a
     partial aggregate, so an id that holds a large part of the rows is reduced before the shuffle.
+    Only ids that repeat are stored and joined.
     """
     free = rows.where(F.col("reason").isNull() & F.col(key).isNotNull())
-    kept = free.groupBy(key).agg(F.min("_row").alias("_row")).select("_row", F.lit(True).alias("_kept"))
-    repeated = F.when(F.col("_kept").isNull(), REPEATED)
-    return rows.join(kept, "_row", "left").withColumn("reason", F.coalesce("reason", repeated)).drop("_row", "_kept")
+    ids = free.groupBy(key).agg(F.min("_row").alias("_kept"), F.count(F.lit(1)).alias("_n"))
+    repeats = store(ids.where(F.col("_n") > 1).drop("_n"), "repeats")
+    repeated = F.when(F.col(key).isNull() | (F.col("_row") != F.col("_kept")), REPEATED)
+    marked = rows.join(repeats, key, "left").withColumn("reason", F.coalesce("reason", repeated))
+    return marked.select(*[c for c in rows.columns if c != "_row"])
 
 
-def enforce_keys(tables: dict[str, DataFrame], store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def enforce_keys(tables: dict[str, DataFrame], store: Store) -> DataFrame:
     """Publish ``tables`` (named as in ``KEYS``); one row per table with what became of its rows.
 
     ``store`` writes a table under a name and returns the stored one: ``published_<table>`` and
@@ -54,8 +63,9 @@ def enforce_keys(tables: dict[str, DataFrame], store: Callable[[DataFrame, str],
     published, reports = {}, []
     for name, (key, references) in KEYS.items():
         ids = {column: published[parent].select(KEYS[parent][0]) for column, parent in references.items()}
-        marked = with_orphans_marked(tables[name], ids).withColumn("_row", F.monotonically_increasing_id())
-        decided = store(with_repeats_marked(store(marked, f"marked_{name}"), key), f"decided_{name}")
+        own = lambda df, part, name=name: store(df, f"{part}_{name}")
+        numbered = own(tables[name].withColumn("_row", F.monotonically_increasing_id()), "numbered")
+        decided = own(with_repeats_marked(with_orphans_marked(numbered, ids, own), key, own), "decided")
         published[name] = store(decided.where(F.col("reason").isNull()).drop("reason"), f"published_{name}")
         store(decided.where(F.col("reason").isNotNull()), f"quarantined_{name}")
         broken = [primary_key_violations(published[name], key, name)]

@@ -24,3 +24,19 @@ def test_a_compacted_state_is_read_without_folding(spark, tmp_path):
     current = state.current_state(spark, str(tmp_path / "compacted"))
     assert "Exchange" not in plan(current)
     assert sorted((r.transaction_id, str(r.amount)) for r in current.collect()) == [("T1", "2.00"), ("T2", "3.00")]
+
+
+def test_keys_are_marked_without_moving_the_rows(spark, tmp_path):
+    def store(df, name):
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    rows = [("a", "P"), ("a", "P"), ("b", "Q"), (None, "P"), ("c", None)]
+    numbered = spark.createDataFrame(rows, "id string, parent string").coalesce(1).withColumn("_row", F.monotonically_increasing_id())
+    numbered = store(numbered, "rows")
+    parents = store(spark.createDataFrame([("P",)], "id string"), "parents")
+    marked = with_repeats_marked(with_orphans_marked(numbered, {"parent": parents}, store), "id", store)
+    assert "hashpartitioning" not in plan(marked)
+    assert sorted((r.id or "", r.reason or "") for r in marked.collect()) == [
+        ("", "id is repeated or missing"), ("a", ""), ("a", "id is repeated or missing"), ("b", "no published parent"), ("c", ""),
+    ]
