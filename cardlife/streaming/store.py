@@ -89,8 +89,8 @@ def append_new_transactions(spark: SparkSession, table: str, batch_raw: DataFram
     if stored is None:
         new = cleaned
     else:
-        # one row per calendar month present in the batch
-        months = [r[0] for r in cleaned.select(MONTH_COLUMN).distinct().collect()]
+        # one row per calendar month present in the batch, read from its raw rows: copies don't matter
+        months = [r[0] for r in batch_raw.select(month_start("transaction_date")).distinct().collect()]
         month = F.col(MONTH_COLUMN).cast("date")
         touched = month.isin([m for m in months if m is not None])
         if None in months:
