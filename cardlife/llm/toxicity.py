@@ -3,10 +3,15 @@
 Words become sums of hashed embeddings: of the whole word and of its first bytes, so that
 inflected forms of one stem are alike. Filters over one, two and three words are pooled to their
 highest value in the whole text, however long it is.
+
+Training begins on a small share of the labelled texts in one task, so that the filters come to
+stand for something. Then every partition of all labelled texts goes on from there, and what
+they learned is averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -15,21 +20,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlife.llm.tables import read_table
+from cardlife.llm.tables import read_table, store
 from cardlife.llm.words import ALPHANUMERIC, LOWER, find_words, mix, slices
 
 WIDTHS = (1, 2, 3)
-FILTERS = 16
-DIMENSIONS = 16
+#: Values of an embedding, and filters of each width: the same, so that all parameters are rows of one table.
+DIMENSIONS = FILTERS = 16
 BUCKETS = 1 << 15
 #: Leading bytes of a word that are embedded besides the whole word.
 STEMS = (4, 6)
-#: The most labelled texts of each class that are used to fit, and their greatest length.
-FIT_ROWS = 2500
-FIT_BYTES = 50_000
+#: About the most texts, and their bytes, that training begins on.
+START_ROWS = 5000
+START_BYTES = 1 << 25
+#: How often training then goes through all labelled texts.
+ROUNDS = 2
+#: Texts that one task learns from before the tasks' results are averaged.
+PART_ROWS = 10_000
+#: One in so many labelled texts isn't trained on but sets the thresholds.
+_HELD = 4
 _FOLDS = 5
 _PADDING = max(WIDTHS)
 _SLICE = 1 << 18
+_TRAINED_SLICE = 1 << 22
 
 
 def token_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,122 +121,215 @@ class TextClassifier:
         return np.concatenate(out).astype(np.float64) if out else np.empty(0)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.logits(texts) - self.shift, -30, 30)))
+        return self.shifted(self.logits(texts))
 
+    def shifted(self, logits: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(logits - self.shift, -30, 30)))
 
-def _step(value: np.ndarray, gradient: np.ndarray, squares: np.ndarray, rate: float) -> None:
-    squares += gradient**2
-    value -= rate * gradient / np.sqrt(squares + 1e-8)
+    def settle(self, logits: np.ndarray, toxic: np.ndarray, other: np.ndarray, languages: np.ndarray) -> None:
+        """Set the middle score and each language's threshold from how many texts of each class have which logit.
 
+        A language with fewer than 10 texts of a class keeps the threshold 0.5.
+        """
+        if toxic.sum() and other.sum():
+            self.shift = best_threshold(logits, toxic, other)
+        scores = self.shifted(logits)
+        for language in sorted({x for x in languages if x}):
+            own = languages == language
+            if min(toxic[own].sum(), other[own].sum()) >= 10:
+                self.thresholds[language] = float(np.clip(best_threshold(scores[own], toxic[own], other[own]), 0.05, 0.95))
 
-def train(texts: pa.Array, labels: np.ndarray, steps: int = 500, batch: int = 32, rate: float = 0.05) -> TextClassifier:
-    """Fit the network by gradient steps; only the places that pooling picked pass gradients on.
 
-    Few texts are gone through more often, so that about ``steps`` batches are seen.
-    """
-    model, rng = TextClassifier.start(), np.random.default_rng(1)
-    rows, firsts = token_ids(texts)
-    ends = np.append(firsts[1:], len(rows)) - _PADDING + 1
-    squares = {k: np.zeros_like(v) for k, v in (("e", model.embeddings), ("w", model.weights))}
-    kernel_squares = [np.zeros_like(f) for f in model.filters]
-    bias_squares = [np.zeros_like(b) for b in model.biases]
-    last = np.zeros(1, np.float32)
-    for _ in range(max(1, round(steps * batch / len(labels)))):
-        order = rng.permutation(len(labels))
-        for at in range(0, len(order), batch):
-            chosen = order[at : at + batch]
-            parts = [rows[firsts[d] : ends[d] + _PADDING - 1] for d in chosen]
-            begins = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-            joined = np.concatenate(parts)
-            padded, values = model.responses(joined)
-            # the place of each filter's highest value in each text
-            picks = [
-                np.array([a + v[a : b - _PADDING + 1].argmax(axis=0) for a, b in zip(begins, begins[1:], strict=False)])
-                for v in values
-            ]
-            raw = np.concatenate([np.take_along_axis(v, p, axis=0) for v, p in zip(values, picks, strict=True)], axis=1)
-            pooled = np.maximum(raw, 0)
-            logit = pooled @ model.weights + model.bias
-            error = ((1 / (1 + np.exp(-np.clip(logit, -30, 30)))) - labels[chosen]).astype(np.float32) / len(chosen)
-            back = error[:, None] * model.weights[None, :] * (raw > 0)
-            _step(model.weights, pooled.T @ error, squares["w"], rate)
-            slope = np.array([error.sum()], np.float32)
-            last += slope**2
-            model.bias -= float(rate * slope[0] / np.sqrt(last[0] + 1e-8))
-            touched, moved = [], []
-            for n, (kernel, pick) in enumerate(zip(model.filters, picks, strict=True)):
-                own = back[:, n * FILTERS : (n + 1) * FILTERS]
-                slope = np.zeros_like(kernel)
-                for k in range(len(kernel)):
-                    inputs = padded[pick + k]
-                    slope[k] = np.einsum("dfe,df->ef", inputs, own)
-                    inside = pick + k < len(joined)
-                    touched.append(joined[np.minimum(pick + k, len(joined) - 1)][inside])
-                    moved.append((own[:, :, None] * kernel[k].T[None])[inside])
-                _step(kernel, slope, kernel_squares[n], rate)
-                _step(model.biases[n], own.sum(axis=0), bias_squares[n], rate)
-            places, slopes = np.concatenate(touched), np.concatenate(moved)
-            ids, inverse = np.unique(places, return_inverse=True)
-            total = np.zeros((len(ids), DIMENSIONS), np.float32)
-            for column in range(places.shape[1]):
-                np.add.at(total, inverse.reshape(places.shape)[:, column], slopes)
-            total[ids == 0] = 0
-            grown = squares["e"][ids] + total**2
-            squares["e"][ids] = grown
-            model.embeddings[ids] -= rate * total / np.sqrt(grown + 1e-8)
-    return model
+def _step(value: np.ndarray, gradient: np.ndarray, squares: np.ndarray, rate: float) -> None:
+    squares += gradient**2
+    value -= rate * gradient / np.sqrt(squares + 1e-8)
 
 
-def best_threshold(values: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap in ``values`` with fewest errors around it."""
+def _arrays(table: np.ndarray) -> tuple:
+    """The network's embeddings, filters, biases, weights and last bias, as views of a table's rows."""
+    sizes = [1 + BUCKETS * (1 + len(STEMS)), *(w * DIMENSIONS for w in WIDTHS), len(WIDTHS), len(WIDTHS), 1]
+    embeddings, *filters, biases, weights, bias = np.split(table, np.cumsum(sizes)[:-1])
+    kernels = [f.reshape(w, DIMENSIONS, FILTERS) for f, w in zip(filters, WIDTHS, strict=True)]
+    return embeddings, kernels, list(biases), weights.reshape(-1), bias[0, :1]
+
+
+class Learner:
+    """A network in training: ``state`` holds its parameters and, in the same rows, their squared gradients."""
+
+    def __init__(self, state: np.ndarray | None = None):
+        if state is None:
+            first = TextClassifier.start()
+            tables = [first.embeddings, *(f.reshape(-1, FILTERS) for f in first.filters), first.biases]
+            values = np.concatenate([*tables, first.weights.reshape(-1, FILTERS), np.zeros((1, FILTERS), np.float32)])
+            state = np.stack([values, np.zeros_like(values)])
+        self.state = state
+
+    def classifier(self) -> TextClassifier:
+        *arrays, bias = _arrays(self.state[0])
+        return TextClassifier(*arrays, bias=float(bias[0]))
+
+    def learn(self, texts: pa.Array, labels: np.ndarray, passes: int = 1, batch: int = 32, rate: float = 0.05) -> None:
+        """Go through the texts by gradient steps; only the places that pooling picked pass gradients on."""
+        model, rng = self.classifier(), np.random.default_rng(1)
+        last = _arrays(self.state[0])[-1]
+        embedding_squares, kernel_squares, bias_squares, weight_squares, last_squares = _arrays(self.state[1])
+        rows, firsts = token_ids(texts)
+        ends = np.append(firsts[1:], len(rows)) - _PADDING + 1
+        for _ in range(passes):
+            order = rng.permutation(len(labels))
+            for at in range(0, len(order), batch):
+                chosen = order[at : at + batch]
+                parts = [rows[firsts[d] : ends[d] + _PADDING - 1] for d in chosen]
+                begins = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+                joined = np.concatenate(parts)
+                padded, values = model.responses(joined)
+                # the place of each filter's highest value in each text
+                picks = [
+                    np.array([a + v[a : b - _PADDING + 1].argmax(axis=0) for a, b in zip(begins, begins[1:], strict=False)])
+                    for v in values
+                ]
+                raw = np.concatenate([np.take_along_axis(v, p, axis=0) for v, p in zip(values, picks, strict=True)], axis=1)
+                pooled = np.maximum(raw, 0)
+                logit = pooled @ model.weights + last[0]
+                error = ((1 / (1 + np.exp(-np.clip(logit, -30, 30)))) - labels[chosen]).astype(np.float32) / len(chosen)
+                back = error[:, None] * model.weights[None, :] * (raw > 0)
+                _step(model.weights, pooled.T @ error, weight_squares, rate)
+                _step(last, error.sum(keepdims=True), last_squares, rate)
+                touched, moved = [], []
+                for n, (kernel, pick) in enumerate(zip(model.filters, picks, strict=True)):
+                    own = back[:, n * FILTERS : (n + 1) * FILTERS]
+                    slope = np.zeros_like(kernel)
+                    for k in range(len(kernel)):
+                        inputs = padded[pick + k]
+                        slope[k] = np.einsum("dfe,df->ef", inputs, own)
+                        inside = pick + k < len(joined)
+                        touched.append(joined[np.minimum(pick + k, len(joined) - 1)][inside])
+                        moved.append((own[:, :, None] * kernel[k].T[None])[inside])
+                    _step(kernel, slope, kernel_squares[n], rate)
+                    _step(model.biases[n], own.sum(axis=0), bias_squares[n], rate)
+                places, slopes = np.concatenate(touched), np.concatenate(moved)
+                ids, inverse = np.unique(places, return_inverse=True)
+                total = np.zeros((len(ids), DIMENSIONS), np.float32)
+                for column in range(places.shape[1]):
+                    np.add.at(total, inverse.reshape(places.shape)[:, column], slopes)
+                total[ids == 0] = 0
+                grown = embedding_squares[ids] + total**2
+                embedding_squares[ids] = grown
+                model.embeddings[ids] -= rate * total / np.sqrt(grown + 1e-8)
+
+
+def _passes(rows: int, steps: int = 500, batch: int = 32) -> int:
+    """Few texts are gone through more often, so that about ``steps`` batches are seen."""
+    return max(1, round(steps * batch / max(rows, 1)))
+
+
+def best_threshold(values: np.ndarray, toxic: np.ndarray, other: np.ndarray) -> float:
+    """The middle of the gap in ``values`` with fewest errors around it; each value has counts of both classes."""
     order = np.argsort(values, kind="stable")
-    values, labels = values[order], labels[order]
-    errors = np.cumsum(labels) + (labels == 0).sum() - np.cumsum(labels == 0)
+    values, toxic, other = values[order], toxic[order], other[order]
+    if len(values) < 2:
+        return float(values[0])
+    errors = np.cumsum(toxic) + other.sum() - np.cumsum(other)
     k = len(values) - 1 - int(np.argmin(errors[:-1][::-1])) - 1
     return float((values[k] + values[k + 1]) / 2)
 
 
+def constant(toxic: bool) -> TextClassifier:
+    """Gives every text one class."""
+    model = TextClassifier.start()
+    model.weights[:] = 0
+    model.bias = 5.0 if toxic else -5.0
+    return model
+
+
 def fit(texts: pa.Array, labels: np.ndarray, languages: list[str | None]) -> TextClassifier:
-    """Train on three quarters of the rows; the rest sets the middle score and each language's threshold.
+    """Train on three quarters of some texts in memory; the rest sets the thresholds.
 
-    A language with fewer than 10 rows of a class there keeps the threshold 0.5. With only one
-    class in ``labels``, every text gets that class.
+    With only one class in ``labels``, every text gets that class.
     """
     if len(np.unique(labels)) < 2:
-        model = TextClassifier.start()
-        model.weights[:] = 0
-        model.bias = 5.0 if len(labels) and labels[0] else -5.0
-        return model
+        return constant(bool(len(labels) and labels[0]))
     order = np.random.default_rng(3).permutation(len(labels))
-    kept, rest = order[len(order) // 4 :], order[: len(order) // 4]
-    model = train(texts.take(pa.array(kept)), labels[kept])
-    held, truth = texts.take(pa.array(rest)), labels[rest]
-    if len(np.unique(truth)) == 2:
-        model.shift = best_threshold(model.logits(held), truth)
-    scores = model.scores(held)
-    for language in sorted({x for x in languages if x}):
-        own = np.array([languages[i] == language for i in rest], dtype=bool)
-        if min((truth[own] == 0).sum(), (truth[own] == 1).sum()) >= 10:
-            model.thresholds[language] = float(np.clip(best_threshold(scores[own], truth[own]), 0.05, 0.95))
+    kept, rest = order[len(order) // _HELD :], order[: len(order) // _HELD]
+    learner = Learner()
+    learner.learn(texts.take(pa.array(kept)), labels[kept], _passes(len(kept)))
+    model = learner.classifier()
+    truth = labels[rest]
+    model.settle(model.logits(texts.take(pa.array(rest))), truth == 1, truth == 0, np.array(languages, dtype=object)[rest])
     return model
 
 
+def _learned(learner: Learner, rows: DataFrame, passes: int = 0) -> Learner:
+    """``learner`` after ``rows``: the average of what each partition makes of it, weighted by its texts.
+
+    A parameter is averaged over the partitions that changed it. A partition is gone through once
+    as it is read; with ``passes``, it is held in memory and gone through so often.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n = Learner(learner.state.copy()), 0
+        for batch in [pa.Table.from_batches(held).combine_chunks()] if passes and (held := list(batches)) else batches:
+            text, labels = batch.column("text"), batch.column("toxic").to_numpy()
+            text = pa.concat_arrays(text.chunks) if isinstance(text, pa.ChunkedArray) else text
+            for first, last in [(0, len(text))] if passes else slices(text, _TRAINED_SLICE):
+                own.learn(text[first:last], labels[first:last], max(passes, 1))
+            n += len(text)
+        places = np.flatnonzero((own.state[1] != learner.state[1]).any(axis=1))
+        values = np.concatenate(own.state[:, places], axis=1)
+        ends = pa.array(np.arange(len(places) + 1, dtype=np.int32) * values.shape[1])
+        columns = [pa.array(places), pa.array(np.full(len(places), n)), pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1)))]
+        yield pa.RecordBatch.from_arrays(columns, names=["place", "n", "means"])
+
+    changes = rows.select("text", "toxic").mapInArrow(learn, "place long, n long, means array<float>")
+    means = [(F.sum(F.col("means")[i] * F.col("n")) / F.sum("n")).alias(f"v{i}") for i in range(2 * DIMENSIONS)]
+    found = changes.groupBy("place").agg(*means).toArrow()  # no more rows than the network has
+    state = learner.state.copy()
+    for i in range(2 * DIMENSIONS):
+        state[i // DIMENSIONS, found.column("place").to_numpy(), i % DIMENSIONS] = found.column(f"v{i}").to_numpy()
+    return Learner(state)
+
+
 def held_out(doc_id: str = "doc_id"):
     """Documents that are never learned from: those whose id has a CRC-32 that ``_FOLDS`` divides."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(_FOLDS)) == 0
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, most_rows: int = FIT_ROWS) -> TextClassifier:
-    """Fit on at most ``most_rows`` labelled documents of each class, chosen by a hash of their id."""
-    known = labels.where(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", "toxic")
-    ranked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for k in (0, 1)]
-    chosen = F.broadcast(ranked[0].union(ranked[1]))  # 2 * most_rows ids
+def fit_on_labels(docs: DataFrame, labels: DataFrame, start_rows: int = START_ROWS) -> TextClassifier:
+    """Fit on all labelled documents but those held out; training begins on about ``start_rows`` of them."""
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", F.col("toxic").cast("long"))
     language = F.col("lang") if "lang" in docs.columns else F.lit(None)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), language.cast("string").alias("lang"))
-    rows = texts.where(F.octet_length("text") <= FIT_BYTES).join(chosen, "doc_id").orderBy("doc_id").toArrow()
-    column = rows.column("text").combine_chunks()
-    column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
-    return fit(column, rows.column("toxic").to_numpy().astype(np.int64), rows.column("lang").to_pylist())
+    # a merge join deals texts out by id and hashes order them, so that neighbours have nothing in common
+    rows = texts.where(~held_out()).join(known.hint("merge"), "doc_id").withColumn("lot", F.xxhash64("doc_id", "text"))
+    rows = store(rows.sortWithinPartitions("lot", "toxic"), "labelled_texts")
+    held = F.pmod("lot", F.lit(_HELD)) == 0
+    trained, size = rows.where(~held), F.sum(F.octet_length("text").cast("long"))
+    sizes = {r["toxic"]: r for r in trained.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), size.alias("bytes")).collect()}
+    if len(sizes) < 2:
+        return constant(1 in sizes)
+    n = sum(r["n"] for r in sizes.values())
+    share = min(1.0, start_rows / n, START_BYTES / max(1, sum(r["bytes"] for r in sizes.values())))
+    lots = 1 << 20
+    first = trained.where(F.pmod(F.shiftright("lot", 8), F.lit(lots)) < int(share * lots)).repartition(1)
+    learner = _learned(Learner(), first.sortWithinPartitions("lot", "toxic"), _passes(int(share * n)))
+    if share < 1:
+        for _ in range(ROUNDS):
+            learner = _learned(learner, trained.coalesce(math.ceil(n / PART_ROWS)))
+    model = learner.classifier()
+
+    def logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = pa.array(np.clip(model.logits(batch.column(0)), -30, 30))
+            yield pa.RecordBatch.from_arrays([values, *batch.columns[1:]], names=["logit", "toxic", "lang"])
+
+    judged = rows.where(held).select("text", "toxic", "lang").mapInArrow(logits, "logit double, toxic long, lang string")
+    # thousandths from -30 to 30 bound what is collected
+    counts = judged.groupBy(F.round("logit", 3).alias("logit"), "lang").agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("other")
+    ).toArrow()
+    columns = [counts.column(c).to_numpy() for c in ("logit", "toxic", "other")]
+    model.settle(*columns, np.array(counts.column("lang").to_pylist(), dtype=object))
+    return model
 
 
 def score_documents(docs: DataFrame, model: TextClassifier) -> DataFrame:
