@@ -6,6 +6,8 @@ changes data.  Keys compare as binary text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
@@ -105,6 +107,19 @@ def primary_key_violations(df: DataFrame, key: str, table_name: str) -> DataFram
     return bad.select(F.lit(table_name).alias("table_name"), F.col(key).alias("key_value"), "n")
 
 
+def rows_without_parent(
+    child: DataFrame, column: str, parent: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Rows of ``child`` whose non-null ``column`` no row of ``parent`` holds in its column of that name.
+
+    Missing keys are found from the distinct keys alone and stored with ``store``, so that their
+    size is known when they are joined: rows stay in place unless very many keys are missing.
+    """
+    held = child.select(column).where(F.col(column).isNotNull()).distinct()
+    missing = store(held.join(parent.select(column), column, "left_anti"))
+    return child.join(missing, column, "left_semi").select(*child.columns)
+
+
 def foreign_key_violations(
     child: DataFrame, child_key: str, child_column: str, parent: DataFrame, parent_key: str, child_table: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardlife.operators import approx, backtest, cohorts, engagement, features, forecast, keys, model, quality
+from cardlife.operators import approx, backtest, cleaning, cohorts, engagement, features, forecast, keys, model, quality
 from cardlife.operators import reports, risk, scope, segments, signals, silences
 from cardlife.operators import support
 from cardlife.operators import cards as card_ops
@@ -333,13 +333,23 @@ def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows without a parent; of the transactions, only those that refer to a missing one are cleaned."""
     inputs = Inputs(spark, root)
-    c, k, t, s = inputs.companies, inputs.cards, inputs.transactions, inputs.tickets
+    c, k, s, raw = inputs.companies, inputs.cards, inputs.tickets, inputs.raw("transactions_raw")
+
+    def orphans(column: str, raw_parent: str) -> DataFrame:
+        store = lambda keys: _store(spark, keys, f"missing_{column}")
+        return cleaning.clean_transactions(quality.rows_without_parent(raw, column, inputs.raw(raw_parent), store))
+
     return _union(
         [
             quality.foreign_key_violations(k, "card_id", "company_id", c, "company_id", "cards"),
-            quality.foreign_key_violations(t, "transaction_id", "card_id", k, "card_id", "transactions"),
-            quality.foreign_key_violations(t, "transaction_id", "company_id", c, "company_id", "transactions"),
+            quality.foreign_key_violations(
+                orphans("card_id", "cards_raw"), "transaction_id", "card_id", k, "card_id", "transactions"
+            ),
+            quality.foreign_key_violations(
+                orphans("company_id", "companies_raw"), "transaction_id", "company_id", c, "company_id", "transactions"
+            ),
             quality.foreign_key_violations(s, "ticket_id", "company_id", c, "company_id", "tickets"),
         ]
     )

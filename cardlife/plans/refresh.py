@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cardlife.operators import cleaning, engagement, features, quality, risk, scope, support
+from cardlife.session import new_work_dir
 from cardlife.sources.raw import RAW_TABLES, raw_path, read_raw_table
+from cardlife.sources.sinks import materialize
 
 STAGES = [
     "clean_companies",
@@ -80,6 +82,11 @@ def churn_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     txns = _stage(spark, out, "clean_transactions", lambda: cleaning.clean_transactions(raw("transactions_raw")))
     tickets = _stage(spark, out, "clean_tickets", lambda: cleaning.clean_tickets(raw("support_tickets_raw")))
 
+    def orphans(column: str, parent: DataFrame) -> DataFrame:
+        store = lambda keys: materialize(keys, f"{new_work_dir(spark, 'missing')}/{column}")
+        rows = quality.rows_without_parent(txns, column, parent, store)
+        return quality.foreign_key_violations(rows, "transaction_id", column, parent, column, "transactions")
+
     def key_checks() -> DataFrame:
         pk = [
             quality.primary_key_violations(companies, "company_id", "companies"),
@@ -89,10 +96,8 @@ def churn_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
         ]
         fk = [
             quality.foreign_key_violations(cards, "card_id", "company_id", companies, "company_id", "cards"),
-            quality.foreign_key_violations(txns, "transaction_id", "card_id", cards, "card_id", "transactions"),
-            quality.foreign_key_violations(
-                txns, "transaction_id", "company_id", companies, "company_id", "transactions"
-            ),
+            orphans("card_id", cards),
+            orphans("company_id", companies),
             quality.foreign_key_violations(tickets, "ticket_id", "company_id", companies, "company_id", "tickets"),
         ]
         rows = [
