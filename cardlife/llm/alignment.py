@@ -1,7 +1,7 @@
 """Which tokens of two tokenizers cover the same bytes, and how common each such pair of tokens is.
 
-The first tokenizer's character offsets and the second's spans are coarse cuts. They can't part
-tokens that share a character, such as byte-fallback tokens; there the tokens' own bytes decide.
+Where a token ends follows from the bytes of the tokens before it. That also parts tokens that share
+a character, such as byte-fallback tokens.
 
 Neither tokenizer merges across a single space between two words, so texts are cut there into
 units, and each distinct unit is encoded once.
@@ -14,7 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardlife.llm.packing import encoding
 from cardlife.llm.tables import read_table, store
 
 FIRST_TOKENIZER = "byte_bpe_50k.json"
@@ -30,11 +31,11 @@ SECOND_TOKENIZER = "piece_bpe_32k.model"
 #: A space that always begins a token of both: letters, digits or ASCII signs stand on both sides.
 UNIT_BREAK = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
 #: Units whose documents are written together as one block; one longer document is a block of its own.
-BLOCK_UNITS = 1 << 19
+BLOCK_UNITS = 1 << 18
 #: Units that change no neighbour's tokens, as they begin and end like the inner ones of a text.
 _JOINED = re.compile(r"[\w!-~](?s:.*[\w!-~])?")
 #: Characters that are encoded at once.
-_TEXT = 1 << 18
+_TEXT = 1 << 14
 
 BLOCKS = (
     "block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, "
@@ -57,36 +58,39 @@ class Aligned:
     groups: list[str]
 
 
-@cache
-def _letters() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Printable bytes stand for themselves; the others follow in order from U+0100.
-    """
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
-
-
 class Aligner:
     """Both tokenizers, from files in ``folder``, with the bytes of each token."""
 
     def __init__(self, folder: str):
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_file(os.path.join(folder, FIRST_TOKENIZER))
-        self.first.encode_special_tokens = True
+        self.folder = folder
+        self.fast = encoding(os.path.join(folder, f"{os.path.splitext(FIRST_TOKENIZER)[0]}.tiktoken"))
         self.second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, SECOND_TOKENIZER))
-        letters = _letters()
-        size = self.first.get_vocab_size()
-        self.first_bytes = [bytes(letters.get(c, 0x20) for c in self.first.id_to_token(i) or "") for i in range(size)]
+        self.first_bytes = [self.fast.decode_single_token_bytes(i) for i in range(self.fast.n_vocab)]
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)
         ]
-        self.decimals = [str(i) for i in range(max(size, len(pieces)))]
+        self.first_sizes, self.second_sizes = (np.array([len(t) for t in x]) for x in (self.first_bytes, self.second_bytes))
+        self.decimals = [str(i) for i in range(max(len(self.first_bytes), len(pieces)))]
+
+    @cached_property
+    def first(self):
+        """The first tokenizer by its full definition; slower, but it takes every text."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(os.path.join(self.folder, FIRST_TOKENIZER))
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def _first_ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+        except ValueError:
+            # very long runs of white space
+            return np.array(self.first.encode(text, add_special_tokens=False).ids, dtype=np.int64)
 
     def align(self, units: list[str]) -> tuple[list[int], list[Aligned]]:
         """Each of ``units`` behind a space, in parts; the list holds how their places are ordered there.
@@ -118,19 +122,11 @@ class Aligner:
     def _aligned(self, units: list[str]) -> Aligned | None:
         text = f" {' '.join(units)}"
         whole = text.encode()
-        ours = self.first.encode(text, add_special_tokens=False)
-        theirs = self.second.encode(text[1:], return_type="proto", num_threads=1).pieces
-        ids_a, ids_b = np.array(ours.ids), np.array([p.id for p in theirs])
-        bytes_a, bytes_b = [self.first_bytes[i] for i in ids_a.tolist()], [self.second_bytes[i] for i in ids_b.tolist()]
-        if b"".join(bytes_a) != whole or b"".join(bytes_b) != whole:
-            return None
-        spans = np.fromiter(chain.from_iterable(ours.offsets), np.int64, 2 * len(ids_a)).reshape(-1, 2)
-        if len(whole) > len(text):
-            begins = np.flatnonzero((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80)
-            spans = np.append(begins, len(whole))[spans]
-        ends_a = token_ends(spans[:, 0], spans[:, 1], bytes_a)
-        # the second tokenizer adds the space in front itself and doesn't count it
-        ends_b = token_ends(*(np.array([getattr(p, k) for p in theirs]) + 1 for k in ("begin", "end")), bytes_b)
+        ids_a, ids_b = self._first_ids(text), np.array(self.second.encode(text[1:]), dtype=np.int64)
+        for ids, tokens in ((ids_a, self.first_bytes), (ids_b, self.second_bytes)):
+            if b"".join(map(tokens.__getitem__, ids.tolist())) != whole:
+                return None
+        ends_a, ends_b = np.cumsum(self.first_sizes[ids_a]), np.cumsum(self.second_sizes[ids_b])
         unit_ends = np.cumsum([len(u.encode()) + 1 for u in units])
         return self._grouped(ids_a, ends_a, ids_b, ends_b, unit_ends)
 
@@ -157,23 +153,22 @@ class Aligner:
         return Aligned(n_a, n_b, np.bincount(unit, minlength=n), n_pairs, pairs, groups)
 
 
-def token_ends(begins: np.ndarray, ends: np.ndarray, tokens: list[bytes]) -> np.ndarray:
-    """The byte at which each token ends, from the spans that a tokenizer gives.
-
-    A span's end is a sure cut if the next span doesn't begin before it. Tokens inside one
-    character have spans that overlap or are empty; their bytes are counted from the last sure cut.
-    """
-    read = np.cumsum([len(t) for t in tokens])
-    sure = (ends > begins) & (np.append(begins[1:], ends[-1:]) >= ends)
-    last = np.maximum.accumulate(np.where(sure, np.arange(len(ends)), -1))
-    return np.where(last >= 0, ends[last] + read - read[last], read)
-
-
 @cache
 def _aligner(folder: str) -> Aligner:
     return Aligner(folder)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest one takes."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))).newbyteorder("<")).tobytes()
+
+
+def _unpacked(packed: pa.BinaryScalar, n: int) -> np.ndarray:
+    """The ``n`` counts that ``_packed`` wrote."""
+    data = packed.as_buffer()
+    return np.frombuffer(data, f"<u{data.size // n}").astype(np.int64) if n else np.empty(0, np.int64)
+
+
 class Block:
     """Some documents as numbers of their distinct units, aligned together."""
 
@@ -223,9 +218,7 @@ class Block:
             hashes,
             pairs[used],
             np.bincount(place, minlength=len(used)),
-            np.searchsorted(doc_of, np.arange(len(docs)), side="right").astype("<i8").tobytes(),
-            place.astype("<i4").tobytes(),
-            times.astype("<i8").tobytes(),
+            *map(_packed, (np.searchsorted(doc_of, np.arange(len(docs)), side="right"), place, times)),
         ]
 
 
@@ -277,8 +270,8 @@ def _figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = known.field("place").to_numpy()
                 count[at] = known.field("count").to_numpy()
                 best[at] = known.field("best").to_numpy(zero_copy_only=False)
-            place, times = np.frombuffer(row["places"].as_py(), "<i4"), np.frombuffer(row["times"].as_py(), "<i8")
-            ends = np.frombuffer(row["ends"].as_py(), "<i8")
+            ends = _unpacked(row["ends"], len(row["doc_id"].values))
+            place, times = (_unpacked(row[c], int(ends[-1])) for c in ("places", "times"))
             sums = []
             for values in (times, times * best[place], times * count[place]):
                 total = np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], ends])]

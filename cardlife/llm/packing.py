@@ -74,7 +74,8 @@ class BestFit:
 
 
 @cache
-def _encoding(path: str):
+def encoding(path: str):
+    """The fast encoder of the vocabulary whose rank file is ``path``."""
     import tiktoken
 
     with open(path, "rb") as lines:
@@ -102,7 +103,7 @@ def token_ids(text: str, vocabulary: str) -> np.ndarray:
     The fast encoder gives up on very long runs of white space; ``tokenizers`` takes those texts.
     """
     try:
-        return _encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+        return encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
     except ValueError:
         return np.array(_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 

@@ -4,7 +4,7 @@ import hashlib
 import os
 from collections import Counter
 
-from cardlife.llm.alignment import Aligner, align_tokens
+from cardlife.llm.alignment import Aligner, Block, align_tokens
 from tests.llm.corpus import ODD, documents
 
 #: Made-up texts with characters that tokens share, special tokens written out, and odd white space.
@@ -72,3 +72,11 @@ def test_alignment_equals_brute_force(spark):
 
 def test_no_documents(spark):
     assert align_tokens(documents(spark).limit(0), os.environ["TOKENIZER_DIR"]).collect() == []
+
+
+def test_blocks_take_few_bytes_for_each_pair_of_a_document():
+    block = Block(Aligner(os.environ["TOKENIZER_DIR"]))
+    for i in range(300):
+        block.add(i, f"the cat and the dog number {i} and the cat")
+    *_, holders, ends, places, times = block.row(0)
+    assert len(ends) + len(places) + len(times) <= 4 * sum(holders)
