@@ -1,15 +1,13 @@
 """Keeping stored transaction tables current as new raw rows land.
 
 ``latest_state`` keeps the latest loaded version of each transaction id;
-``same_source_row`` matches batch rows with stored clean rows that keep the
-raw text of their converted columns.  Merging the same batch again adds nothing.
+``stored_source_rows`` gives back what was landed from stored clean rows that
+keep the raw text of their converted columns.  Merging the same batch again adds nothing.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlife.functions.columns import parse_decimal
@@ -56,12 +54,6 @@ def convert_state(state: DataFrame) -> DataFrame:
 RAW_TEXT = {"amount": "amount_text", "merchant_name": "merchant_text"}
 
 
-def source_key() -> list[str]:
-    """Columns that identify a source row in a clean table that keeps the raw text."""
-    return [c for c in TRANSACTION_SOURCE_COLUMNS if c not in RAW_TEXT] + list(RAW_TEXT.values())
-
-
-def same_source_row(left: str, right: str) -> Column:
-    """Null-safe equality of two aliased tables on every source column."""
-    conds = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in source_key()]
-    return reduce(lambda a, b: a & b, conds)
+def stored_source_rows(stored: DataFrame) -> DataFrame:
+    """The source rows, as they were landed, of a clean table that keeps the raw text."""
+    return stored.select([F.col(RAW_TEXT.get(c, c)).alias(c) for c in TRANSACTION_SOURCE_COLUMNS])

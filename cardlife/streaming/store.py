@@ -14,8 +14,10 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from pyspark.sql.utils import AnalysisException
 
 from cardlife.functions.columns import blank_to_null, month_start, parse_decimal
-from cardlife.operators.merge import RAW_TEXT, same_source_row
+from cardlife.operators.merge import RAW_TEXT, stored_source_rows
 from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS, TRANSACTIONS_RAW
+from cardlife.session import new_work_dir
+from cardlife.sources.sinks import materialize
 
 BATCH_COLUMN = "_batch"
 MONTH_COLUMN = "_month"
@@ -63,9 +65,28 @@ def stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     return stored.where(F.col(BATCH_COLUMN) != F.lit(batch_id))
 
 
-def first_loads(batch_raw: DataFrame) -> DataFrame:
-    """One row per distinct source row of a batch, with its earliest load time and raw text."""
-    return batch_raw.groupBy(*TRANSACTION_SOURCE_COLUMNS).agg(F.min("ingested_at").alias("first_loaded"))
+def possible_copies(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
+    """The source rows of ``stored`` whose hash a row of the batch has too: all its copies, hardly any others.
+
+    Only hashes are shuffled for it. Those in both are written, so that Spark knows how few they are.
+    """
+    key = F.xxhash64(*TRANSACTION_SOURCE_COLUMNS).alias("_hash")
+    rows = stored_source_rows(stored)
+    shared = rows.select(key).join(batch_raw.select(key).distinct(), "_hash", "left_semi").distinct()
+    shared = materialize(shared, f"{new_work_dir(stored.sparkSession, 'copies')}/hashes")
+    return rows.select("*", key).join(shared, "_hash", "left_semi").drop("_hash")
+
+
+def first_loads(batch_raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """One row per distinct source row of a batch that isn't ``stored``, with its earliest load time and raw text."""
+    rows = batch_raw.select(*TRANSACTION_SOURCE_COLUMNS, "ingested_at", F.lit(False).alias("_stored"))
+    if stored is not None:
+        never = F.lit(None).cast(TimestampNTZType()).alias("ingested_at")
+        rows = rows.unionByName(possible_copies(stored, batch_raw).select("*", never, F.lit(True).alias("_stored")))
+    loads = rows.groupBy(*TRANSACTION_SOURCE_COLUMNS).agg(
+        F.min("ingested_at").alias("first_loaded"), F.max("_stored").alias("_stored")
+    )
+    return loads.where(~F.col("_stored")).drop("_stored")
 
 
 def append_new_transactions(spark: SparkSession, table: str, batch_raw: DataFrame, batch_id: int) -> DataFrame:
@@ -75,20 +96,8 @@ def append_new_transactions(spark: SparkSession, table: str, batch_raw: DataFram
     applying the same batch twice changes nothing.  The returned rows carry
     clean columns, the raw text of converted columns and ``first_loaded``.
     """
-    rows = first_loads(batch_raw)
-    cleaned = rows.select(
-        *TRANSACTION_SOURCE_COLUMNS, *[F.col(c).alias(t) for c, t in RAW_TEXT.items()], "first_loaded"
-    ).withColumns(
-        {
-            "amount": parse_decimal("amount", 15, 2),
-            "merchant_name": blank_to_null("merchant_name"),
-            MONTH_COLUMN: month_start("transaction_date"),
-        }
-    )
     stored = stored_before(spark, table, batch_id)
-    if stored is None:
-        new = cleaned
-    else:
+    if stored is not None:
         # one row per calendar month present in the batch, read from its raw rows: copies don't matter
         months = [r[0] for r in batch_raw.select(month_start("transaction_date")).distinct().collect()]
         month = F.col(MONTH_COLUMN).cast("date")
@@ -96,7 +105,15 @@ def append_new_transactions(spark: SparkSession, table: str, batch_raw: DataFram
         if None in months:
             touched = touched | month.isNull()
         stored = stored.where(touched)
-        new = cleaned.alias("b").join(stored.alias("s"), same_source_row("b", "s"), "left_anti")
+    new = first_loads(batch_raw, stored).select(
+        *TRANSACTION_SOURCE_COLUMNS, *[F.col(c).alias(t) for c, t in RAW_TEXT.items()], "first_loaded"
+    ).withColumns(
+        {
+            "amount": parse_decimal("amount", 15, 2),
+            "merchant_name": blank_to_null("merchant_name"),
+            MONTH_COLUMN: month_start("transaction_date"),
+        }
+    )
     write_batch(new, table, batch_id, by=(MONTH_COLUMN,))
     added = read_stored(spark, table, CLEAN_TABLE).where(F.col(BATCH_COLUMN) == F.lit(batch_id))
     return added.drop(BATCH_COLUMN, MONTH_COLUMN)
