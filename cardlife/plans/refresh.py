@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cardlife.operators import cleaning, engagement, features, quality, risk, scope, support
+from cardlife.operators import cleaning, copies, engagement, features, quality, risk, scope, support
+from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS
 from cardlife.session import new_work_dir
 from cardlife.sources.raw import RAW_TABLES, raw_path, read_raw_table
 from cardlife.sources.sinks import materialize
@@ -77,9 +78,14 @@ def churn_refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     def raw(name: str) -> DataFrame:
         return read_raw_table(spark, root, name)
 
+    def clean_transactions() -> DataFrame:
+        store = lambda hashes: materialize(hashes, f"{new_work_dir(spark, 'copies')}/hashes")
+        rows = copies.drop_copies(raw("transactions_raw"), TRANSACTION_SOURCE_COLUMNS, store)
+        return cleaning.convert_transactions(rows)
+
     companies = _stage(spark, out, "clean_companies", lambda: cleaning.clean_companies(raw("companies_raw")))
     cards = _stage(spark, out, "clean_cards", lambda: cleaning.clean_cards(raw("cards_raw")))
-    txns = _stage(spark, out, "clean_transactions", lambda: cleaning.clean_transactions(raw("transactions_raw")))
+    txns = _stage(spark, out, "clean_transactions", clean_transactions)
     tickets = _stage(spark, out, "clean_tickets", lambda: cleaning.clean_tickets(raw("support_tickets_raw")))
 
     def orphans(column: str, parent: DataFrame) -> DataFrame:
