@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from pyspark.sql.utils import AnalysisException
 
 from cardlife.functions.columns import blank_to_null, month_start, parse_decimal
+from cardlife.operators.copies import repeated_hashes, split_rows, with_hashes
 from cardlife.operators.merge import RAW_TEXT, stored_source_rows
 from cardlife.schemas import TRANSACTION_SOURCE_COLUMNS, TRANSACTIONS_RAW
 from cardlife.session import new_work_dir
@@ -65,28 +66,38 @@ def stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     return stored.where(F.col(BATCH_COLUMN) != F.lit(batch_id))
 
 
-def possible_copies(stored: DataFrame, batch_raw: DataFrame) -> DataFrame:
+def _repeated(batch_raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Hashes of the batch's rows that may be copies, of each other or of rows of ``stored``."""
+    store = lambda hashes: materialize(hashes, f"{new_work_dir(batch_raw.sparkSession, 'copies')}/hashes")
+    rows = None if stored is None else stored_source_rows(stored)
+    return repeated_hashes(batch_raw, TRANSACTION_SOURCE_COLUMNS, store, rows)
+
+
+def possible_copies(stored: DataFrame, batch_raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """The source rows of ``stored`` whose hash a row of the batch has too: all its copies, hardly any others.
 
-    Only hashes are shuffled for it. Those in both are written, so that Spark knows how few they are.
+    Only hashes are shuffled for it. Those found are written, so that Spark knows how few they are.
     """
-    key = F.xxhash64(*TRANSACTION_SOURCE_COLUMNS).alias("_hash")
-    rows = stored_source_rows(stored)
-    shared = rows.select(key).join(batch_raw.select(key).distinct(), "_hash", "left_semi").distinct()
-    shared = materialize(shared, f"{new_work_dir(stored.sparkSession, 'copies')}/hashes")
-    return rows.select("*", key).join(shared, "_hash", "left_semi").drop("_hash")
+    repeated = _repeated(batch_raw, stored) if repeated is None else repeated
+    return with_hashes(stored_source_rows(stored), TRANSACTION_SOURCE_COLUMNS, repeated)
 
 
 def first_loads(batch_raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """One row per distinct source row of a batch that isn't ``stored``, with its earliest load time and raw text."""
-    rows = batch_raw.select(*TRANSACTION_SOURCE_COLUMNS, "ingested_at", F.lit(False).alias("_stored"))
+    """One row per distinct source row of a batch that isn't ``stored``, with its earliest load time and raw text.
+
+    Only rows that may have a copy are grouped; all others are taken as they are.
+    """
+    repeated = _repeated(batch_raw, stored)
+    rows = batch_raw.select(*TRANSACTION_SOURCE_COLUMNS, F.col("ingested_at").alias("first_loaded"))
+    single, rows = split_rows(rows, TRANSACTION_SOURCE_COLUMNS, repeated)
+    rows = rows.withColumn("_stored", F.lit(False))
     if stored is not None:
-        never = F.lit(None).cast(TimestampNTZType()).alias("ingested_at")
-        rows = rows.unionByName(possible_copies(stored, batch_raw).select("*", never, F.lit(True).alias("_stored")))
+        never = F.lit(None).cast(TimestampNTZType()).alias("first_loaded")
+        rows = rows.unionByName(possible_copies(stored, batch_raw, repeated).select("*", never, F.lit(True).alias("_stored")))
     loads = rows.groupBy(*TRANSACTION_SOURCE_COLUMNS).agg(
-        F.min("ingested_at").alias("first_loaded"), F.max("_stored").alias("_stored")
+        F.min("first_loaded").alias("first_loaded"), F.max("_stored").alias("_stored")
     )
-    return loads.where(~F.col("_stored")).drop("_stored")
+    return single.unionByName(loads.where(~F.col("_stored")).drop("_stored"))
 
 
 def append_new_transactions(spark: SparkSession, table: str, batch_raw: DataFrame, batch_id: int) -> DataFrame:
